@@ -43,21 +43,31 @@ def broken_rules(df: DataFrame, rules: list[Rule], name: str = "rule") -> DataFr
     return df.withColumn(name, F.explode(tagged))
 
 
-# Staging rules of the five feeds, by feed name.
-FEED_RULES: dict[str, list[Rule]] = {
-    "orders": not_null_rules(["order_id", "customer_id", "restaurant_id", "order_date",
-                              "total_amount", "status", "last_updated_timestamp"])
-    + [Rule("negative_total", F.col("total_amount") < 0)],
-    "customers": not_null_rules(["customer_id", "customer_name", "city"]),
-    "restaurants": not_null_rules(["restaurant_id", "restaurant_name", "cuisine", "city",
-                                   "rating"])
-    + [Rule("rating_out_of_range", ~F.col("rating").between(0, 5))],
-    "menu_items": not_null_rules(["menu_item_id", "menu_item_name", "restaurant_id",
-                                  "cuisine", "price"])
-    + [Rule("price_not_positive", F.col("price") <= 0)],
-    "order_items": not_null_rules(["order_item_id", "order_id", "menu_item_id", "quantity",
-                                   "unit_price", "discount_amount"])
-    + [Rule("quantity_not_positive", F.col("quantity") <= 0),
-       Rule("unit_price_not_positive", F.col("unit_price") <= 0),
-       Rule("negative_discount", F.col("discount_amount") < 0)],
+# Required (non-null) columns of each feed, in feed column order.
+REQUIRED: dict[str, list[str]] = {
+    "orders": ["order_id", "customer_id", "restaurant_id", "order_date", "total_amount",
+               "status", "last_updated_timestamp"],
+    "customers": ["customer_id", "customer_name", "city"],
+    "restaurants": ["restaurant_id", "restaurant_name", "cuisine", "city", "rating"],
+    "menu_items": ["menu_item_id", "menu_item_name", "restaurant_id", "cuisine", "price"],
+    "order_items": ["order_item_id", "order_id", "menu_item_id", "quantity", "unit_price",
+                    "discount_amount"],
 }
+
+
+def _value_rules(feed: str) -> list[Rule]:
+    c = F.col
+    return {
+        "orders": [Rule("negative_total", c("total_amount") < 0)],
+        "customers": [],
+        "restaurants": [Rule("rating_out_of_range", ~c("rating").between(0, 5))],
+        "menu_items": [Rule("price_not_positive", c("price") <= 0)],
+        "order_items": [Rule("quantity_not_positive", c("quantity") <= 0),
+                        Rule("unit_price_not_positive", c("unit_price") <= 0),
+                        Rule("negative_discount", c("discount_amount") < 0)],
+    }[feed]
+
+
+def feed_rules(feed: str) -> list[Rule]:
+    """Staging rules of one feed: its required columns, then its value rules."""
+    return not_null_rules(REQUIRED[feed]) + _value_rules(feed)

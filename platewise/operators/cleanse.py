@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewise.functions.rules import FEED_RULES, apply_rules
+from platewise.functions.rules import feed_rules, apply_rules
 
 ORDER_KEY = ["order_id"]
 ORDER_VERSION = "last_updated_timestamp"
@@ -53,23 +53,23 @@ def stage_orders(raw_orders: DataFrame) -> DataFrame:
     Validation comes first: if the newest version is invalid, the newest valid
     one wins, and an order with no valid version vanishes.
     """
-    return keep_latest(apply_rules(raw_orders, FEED_RULES["orders"]))
+    return keep_latest(apply_rules(raw_orders, feed_rules("orders")))
 
 
 def stage_customers(raw: DataFrame) -> DataFrame:
-    return apply_rules(raw, FEED_RULES["customers"])
+    return apply_rules(raw, feed_rules("customers"))
 
 
 def stage_restaurants(raw: DataFrame) -> DataFrame:
-    return apply_rules(raw, FEED_RULES["restaurants"])
+    return apply_rules(raw, feed_rules("restaurants"))
 
 
 def stage_menu_items(raw: DataFrame) -> DataFrame:
-    return apply_rules(raw, FEED_RULES["menu_items"])
+    return apply_rules(raw, feed_rules("menu_items"))
 
 
 def stage_order_items(raw: DataFrame) -> DataFrame:
-    return apply_rules(raw, FEED_RULES["order_items"])
+    return apply_rules(raw, feed_rules("order_items"))
 
 
 STAGERS = {

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.functions.rules import FEED_RULES, broken_rules
+from platewise.functions.rules import feed_rules, broken_rules
 
 
 def duplicates(df: DataFrame, key: str, name: str = "row_count") -> DataFrame:
@@ -80,7 +80,7 @@ def rejected_rows(raw: dict[str, DataFrame]) -> DataFrame:
     """
     parts = []
     for feed, df in raw.items():
-        tagged = broken_rules(df, FEED_RULES[feed])
+        tagged = broken_rules(df, feed_rules(feed))
         parts.append(tagged.select(F.lit(feed).alias("feed"), "rule",
                                    F.to_json(F.struct(*df.columns)).alias("row_json")))
     return reduce(DataFrame.unionByName, parts)

@@ -116,11 +116,9 @@ def restaurant_scorecard(pub: DataFrame) -> DataFrame:
                  .agg(F.max(is_cancelled().cast("int")).alias("c")))
     orders = (per_order.groupBy("restaurant_id", "restaurant_name")
               .agg(F.count(F.lit(1)).alias("total_orders"),
-                   F.coalesce(F.sum("c"), F.lit(0)).cast("long").alias("cancelled_orders"),
-                   F.count(F.when(F.col("c").isNull() | (F.col("c") == 0), 1))
-                   .alias("_live_orders")))
+                   F.coalesce(F.sum("c"), F.lit(0)).cast("long").alias("cancelled_orders")))
     lv = live(pub)
-    customers = (lv.groupBy("restaurant_id", "restaurant_name", "customer_id").agg()
+    customers = (lv.select("restaurant_id", "restaurant_name", "customer_id").distinct()
                  .groupBy("restaurant_id", "restaurant_name")
                  .agg(F.count("customer_id").alias("live_customers")))
     sums = (lv.groupBy("restaurant_id", "restaurant_name")
@@ -258,7 +256,7 @@ def customer_first_last_order(pub: DataFrame) -> DataFrame:
     per_order = (pub.groupBy("customer_id", "order_id")
                  .agg(F.min("order_date").alias("d0"), F.max("order_date").alias("d1"),
                       F.max(is_live().cast("int")).alias("lv")))
-    days = (pub.groupBy("customer_id", "order_date").agg()
+    days = (pub.select("customer_id", "order_date").distinct()
             .groupBy("customer_id").agg(F.count("order_date").alias("active_days")))
     orders = (per_order.groupBy("customer_id")
               .agg(F.min("d0").alias("first_order_date"), F.max("d1").alias("last_order_date"),

@@ -43,7 +43,10 @@ class Warehouse:
         return self.spark.read.parquet(self.path(layer, table))
 
     def has(self, layer: str, table: str) -> bool:
-        return fs.exists(self.spark, f"{self.path(layer, table)}/_SUCCESS")
+        """A committed table: a _SUCCESS marker, or partition folders of batch writes."""
+        path = self.path(layer, table)
+        return fs.exists(self.spark, f"{path}/_SUCCESS") or \
+            any("=" in d for d in fs.list_dirs(self.spark, path))
 
     def materialize(self, df: DataFrame, name: str) -> DataFrame:
         """Store an intermediate result once so several outputs can read it."""
@@ -56,6 +59,33 @@ class Warehouse:
             fs.delete(self.spark, p)
         self._made.clear()
 
+    def replace(self, df: DataFrame, layer: str, table: str) -> DataFrame:
+        """Rewrite a stored table that ``df`` itself reads.
+
+        Parquet cannot overwrite a folder it is reading, so the new version is
+        written next to the old one and swapped in once complete.
+        """
+        target = self.path(layer, table)
+        staged = f"{target}.next"
+        df.write.mode("overwrite").parquet(staged)
+        fs.delete(self.spark, target)
+        fs.rename(self.spark, staged, target)
+        return self.read(layer, table)
+
+    def catalog_table(self, layer: str, table: str, initial: DataFrame) -> str:
+        """A catalog table over a stored folder, created from ``initial`` when missing.
+
+        Schema changes then go through SQL DDL (``ALTER TABLE ... ADD COLUMNS``).
+        """
+        db = "platewise_" + hashlib.sha1(self.base.encode()).hexdigest()[:12]
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+        if not self.has(layer, table):
+            initial.write.mode("overwrite").parquet(self.path(layer, table))
+        name = f"{db}.{layer}_{table}"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet "
+                       f"LOCATION '{self.path(layer, table)}'")
+        return name
+
     def mark(self, name: str) -> None:
         fs.touch(self.spark, f"{self.base}/_{name}")
 

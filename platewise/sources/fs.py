@@ -53,3 +53,10 @@ def delete(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def rename(spark: SparkSession, src: str, dst: str) -> None:
+    fs, p = _fs(spark, src)
+    _, q = _fs(spark, dst)
+    if not fs.rename(p, q):
+        raise OSError(f"could not rename {src} to {dst}")

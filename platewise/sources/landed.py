@@ -82,32 +82,32 @@ def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
 
     Returns file_name, line_no, line, the typed columns and ``reason``: null
     for a good line, else why it is bad (field count, quoting, or the first
-    column whose text is not a valid literal).
+    column whose text is not a valid literal). Fields are cut and unquoted in
+    one projection and validated in the next, so each regex runs once per field.
     """
     n = len(schema.fields)
     text = strip_cr(F.col("line"))
-    df = lines.select("file_name", "line_no", "line", text.alias("_text"))
-    df = df.withColumn("_ok", F.col("_text").rlike(WELL_FORMED))
-    df = df.withColumn("_tok", F.when(F.col("_ok"), raw_fields(F.col("_text"))))
-    values = {}
-    problems = []
+    ok = text.rlike(WELL_FORMED)
+    tok = F.when(ok, raw_fields(text))
+    cut = lines.select("file_name", "line_no", "line", ok.alias("_ok"),
+                       F.size(tok).alias("_n"),
+                       *[field_value(F.get(tok, i)).alias(f"_f{i}") for i in range(n)])
+    values, problems = [], []
     for i, f in enumerate(schema.fields):
-        v = field_value(F.get(F.col("_tok"), i))
+        v = F.col(f"_f{i}")
         tname = _type_name(f.dataType)
         if tname in LITERALS:
             typed = F.when(v.rlike(LITERALS[tname]), v.try_cast(f.dataType))
             problems.append(F.when(v.isNotNull() & typed.isNull(),
                                    F.concat(F.lit(f"bad {f.name}: "), v)))
-            values[f.name] = typed
+            values.append(typed.cast(f.dataType).alias(f.name))
         else:
-            values[f.name] = v
-    count = F.size(F.col("_tok"))
+            values.append(v.alias(f.name))
+    count = F.col("_n")
     reason = (F.when(~F.col("_ok"), F.lit("malformed quoting"))
               .when(count != n, F.format_string(f"expected {n} fields, got %d", count))
               .otherwise(F.coalesce(*problems) if problems else F.lit(None).cast("string")))
-    return df.select("file_name", "line_no", "line",
-                     *[values[f.name].cast(f.dataType).alias(f.name) for f in schema.fields],
-                     reason.alias("reason"))
+    return cut.select("file_name", "line_no", "line", *values, reason.alias("reason"))
 
 
 def data_lines(lines: DataFrame, feed: str) -> DataFrame:

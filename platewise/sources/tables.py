@@ -67,7 +67,7 @@ def add_columns(df: DataFrame, fields: Mapping[str, str]) -> DataFrame:
 def evolved_schema(schema: T.StructType, fields: Mapping[str, str]) -> T.StructType:
     out = T.StructType(list(schema.fields))
     for name, type_ in fields.items():
-        out = out.add(name, T._parse_datatype_string(type_), True)
+        out = out.add(name, S.data_type(type_), True)
     return out
 
 

@@ -180,11 +180,12 @@ def cuisine_monthly_share(pub: DataFrame) -> DataFrame:
 def revenue_rollup_cuisine_restaurant(pub: DataFrame) -> DataFrame:
     """Net revenue and lines by (cuisine, restaurant), by cuisine, and in total.
 
-    ``rollup`` computes all three levels from one partial aggregate;
-    ``grouping_id`` tells a null cuisine group from a subtotal.
+    ``rollup`` computes all three levels from one partial aggregate; the level
+    counts the rolled-up columns, which tells a null cuisine group from a subtotal.
     """
+    level = F.grouping("cuisine").cast("int") + F.grouping("restaurant_id").cast("int")
     r = (live(pub).rollup("cuisine", "restaurant_id")
-         .agg(F.grouping_id().alias("level"), F.count(F.lit(1)).alias("lines"),
+         .agg(level.alias("level"), F.count(F.lit(1)).alias("lines"),
               F.sum("net_amount").alias("net")))
     return r.select(F.col("level").cast("int").alias("level"), "cuisine", "restaurant_id",
                     "lines", F.col("net").cast("decimal(22,2)").alias("net")) \

@@ -181,7 +181,7 @@ SELECT month, cuisine, quantity,
 FROM m"""
 
 REVENUE_ROLLUP_CUISINE_RESTAURANT_SQL = PUBLISHED_ROWS_SQL + f"""
-SELECT CAST(GROUPING(cuisine, restaurant_id) AS INTEGER) AS level, cuisine, restaurant_id,
+SELECT CAST(GROUPING(cuisine) + GROUPING(restaurant_id) AS INTEGER) AS level, cuisine, restaurant_id,
        COUNT(*) AS lines, SUM(net_amount) AS net
 FROM pub WHERE {LIVE} GROUP BY ROLLUP (cuisine, restaurant_id)"""
 

@@ -12,12 +12,14 @@ batch folders and no line is stored twice.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise import schemas as S
 from platewise.operators import cleanse
-from platewise.plans.warehouse import Warehouse, build, open_built, warehouse_for
+from platewise.plans.warehouse import (BUILD_WAREHOUSE_SQL, STAGED_SQL, Warehouse, build,
+                                        open_built, warehouse_for)
 from platewise.sources import landed
 from platewise.sources.tables import RAW_TABLES, read_raw, read_table
 
@@ -51,9 +53,17 @@ def load_landed(spark: SparkSession, wh: Warehouse, lines: DataFrame) -> str | N
         wh.drop_work()
         return None
     batch = stamp["m"].strftime("%Y%m%d%H%M%S")
-    for feed in S.FEEDS:
-        _write_batch(landed.load_feed(new, feed), batch, wh.path("raw", f"landed_{feed}"))
-    _write_batch(landed.quarantine(new), batch, wh.path("quarantine", "landed_lines"))
+    bad = []
+    for feed, schema in S.FEEDS.items():
+        # Parsed once and stored: good and bad lines are then plain scans.
+        parsed = wh.materialize(landed.parse_lines(landed.data_lines(new, feed), schema),
+                                f"parsed_{feed}")
+        good = parsed.where(F.col("reason").isNull())
+        _write_batch(good.select("file_name", "line_no", *S.names(schema)), batch,
+                     wh.path("raw", f"landed_{feed}"))
+        bad.append(parsed.where(F.col("reason").isNotNull()).select(
+            F.lit(feed).alias("feed"), "file_name", "line_no", "line", "reason"))
+    _write_batch(reduce(DataFrame.unionByName, bad), batch, wh.path("quarantine", "landed_lines"))
     files = (new.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
              .withColumn("feed", landed.feed_of(F.col("file_name"))))
     _write_batch(files, batch, wh.path("raw", "_loaded_files"))
@@ -132,3 +142,19 @@ def daily_refresh(spark: SparkSession, inputs: str,
         build(wh, combined_raw(spark, inputs), as_of)
     return open_built(wh)["pub_order_item"].select(*S.names(S.PUB_ORDER_ITEM))
 
+
+
+def _with_landed(sql_body: str) -> str:
+    """Rewrite reference SQL over raw feeds to read each feed plus its landed good rows."""
+    ctes = []
+    for feed in S.FEEDS:
+        cols = ", ".join(S.names(S.FEEDS[feed]))
+        load = getattr(landed, f"LOAD_LANDED_{feed.upper()}_SQL")
+        ctes.append(f"all_{feed} AS (SELECT {cols} FROM raw_{feed} UNION ALL "
+                    f"SELECT {cols} FROM ({load}))")
+        sql_body = sql_body.replace(f"FROM raw_{feed}\n", f"FROM all_{feed}\n")
+    return "WITH " + ",\n".join(ctes) + ",\n" + sql_body[len("WITH "):]
+
+
+UPSERT_STAGE_ORDERS_SQL = _with_landed("WITH " + STAGED_SQL + "SELECT * FROM stage_orders")
+DAILY_REFRESH_SQL = _with_landed(BUILD_WAREHOUSE_SQL)

@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platewise import __version__
 from platewise import schemas as S
 from platewise.operators import cleanse, model
 from platewise.session import storage_root
@@ -97,16 +98,28 @@ def warehouse_for(spark: SparkSession, inputs: str, purpose: str, *params: objec
                   tables: tuple[str, ...] = tuple(RAW_TABLES)) -> Warehouse:
     """The storage folder for one job over one set of inputs and parameters.
 
-    The key covers the input folder, the sizes and modification times of the
-    tables read, and the parameters, so changed inputs never reuse old results.
+    The key covers the library version, the input folder, the sizes and
+    modification times of the tables read, and the parameters, so changed
+    inputs or a new library version never reuse old results.
     """
-    sig = [os.path.abspath(inputs) if "://" not in inputs else inputs, purpose,
+    sig = [__version__, os.path.abspath(inputs) if "://" not in inputs else inputs, purpose,
            *map(str, params)]
     sig += [fs.signature(spark, table_path(inputs, t)) for t in tables]
     key = hashlib.sha1("|".join(sig).encode()).hexdigest()[:16]
     return Warehouse(spark, f"{storage_root(spark)}/platewise/{purpose}-{key}")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input read as fewer partitions than the cluster has cores.
+
+    A Parquet file with a single row group is one split, so a small table would
+    run every later stage in one task. Large inputs already have many splits
+    and pass through unchanged, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 @dataclass
 class Built:
     """Handles to the stored tables of one build."""
@@ -145,7 +158,7 @@ def build(wh: Warehouse, raw: dict[str, DataFrame], as_of: dt.date | str) -> Bui
     """
     t: dict[str, DataFrame] = {}
     for feed, stager in cleanse.STAGERS.items():
-        t[f"stage_{feed}"] = wh.write(stager(raw[feed]), "stage", feed)
+        t[f"stage_{feed}"] = wh.write(spread(stager(raw[feed])), "stage", feed)
     t["dim_customer"] = wh.write(model.dim_customer(t["stage_customers"], as_of),
                                  "dm", "dim_customer")
     t["dim_restaurant"] = wh.write(model.dim_restaurant(t["stage_restaurants"]),

@@ -82,32 +82,34 @@ def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
 
     Returns file_name, line_no, line, the typed columns and ``reason``: null
     for a good line, else why it is bad (field count, quoting, or the first
-    column whose text is not a valid literal). Fields are cut and unquoted in
-    one projection and validated in the next, so each regex runs once per field.
+    column whose text is not a valid literal). Each stage is its own
+    projection over the previous one's columns, so every regex and cast runs
+    once per row and the generated code stays small.
     """
     n = len(schema.fields)
-    text = strip_cr(F.col("line"))
-    ok = text.rlike(WELL_FORMED)
-    tok = F.when(ok, raw_fields(text))
-    cut = lines.select("file_name", "line_no", "line", ok.alias("_ok"),
-                       F.size(tok).alias("_n"),
-                       *[field_value(F.get(tok, i)).alias(f"_f{i}") for i in range(n)])
-    values, problems = [], []
+    keep = ["file_name", "line_no", "line"]
+    df = lines.select(*keep, strip_cr(F.col("line")).alias("_text"))
+    df = df.select(*keep, "_text", F.col("_text").rlike(WELL_FORMED).alias("_ok"))
+    df = df.select(*keep, "_ok", F.when(F.col("_ok"), raw_fields(F.col("_text"))).alias("_tok"))
+    df = df.select(*keep, "_ok", F.size("_tok").alias("_n"),
+                   *[field_value(F.get(F.col("_tok"), i)).alias(f"_f{i}") for i in range(n)])
+    typed, problems = [], []
     for i, f in enumerate(schema.fields):
         v = F.col(f"_f{i}")
         tname = _type_name(f.dataType)
         if tname in LITERALS:
-            typed = F.when(v.rlike(LITERALS[tname]), v.try_cast(f.dataType))
-            problems.append(F.when(v.isNotNull() & typed.isNull(),
+            typed.append(F.when(v.rlike(LITERALS[tname]), v.try_cast(f.dataType)).alias(f"_t{i}"))
+            problems.append(F.when(v.isNotNull() & F.col(f"_t{i}").isNull(),
                                    F.concat(F.lit(f"bad {f.name}: "), v)))
-            values.append(typed.cast(f.dataType).alias(f.name))
         else:
-            values.append(v.alias(f.name))
+            typed.append(v.alias(f"_t{i}"))
+    df = df.select(*keep, "_ok", "_n", *[f"_f{i}" for i in range(n)], *typed)
     count = F.col("_n")
     reason = (F.when(~F.col("_ok"), F.lit("malformed quoting"))
               .when(count != n, F.format_string(f"expected {n} fields, got %d", count))
               .otherwise(F.coalesce(*problems) if problems else F.lit(None).cast("string")))
-    return cut.select("file_name", "line_no", "line", *values, reason.alias("reason"))
+    return df.select(*keep, *[F.col(f"_t{i}").cast(f.dataType).alias(f.name)
+                              for i, f in enumerate(schema.fields)], reason.alias("reason"))
 
 
 def data_lines(lines: DataFrame, feed: str) -> DataFrame:
@@ -133,3 +135,71 @@ def quarantine(lines: DataFrame, feeds: list[str] | None = None) -> DataFrame:
                      .select(F.lit(feed).alias("feed"), "file_name", "line_no", "line",
                              "reason"))
     return reduce(DataFrame.unionByName, parts)
+
+
+# Reference SQL (DuckDB dialect) for the loaders and the quarantine, over a view
+# named landed_lines. RE2 has no possessive quantifiers, and needs none.
+_SQL_FIELD = '"(?:[^"]|"")*"|[^,"]*'
+_SQL_LITERALS = {
+    "decimal(10,2)": r"-?[0-9]+(\.[0-9]{1,2})?",
+    "decimal(3,1)": r"-?[0-9]+(\.[0-9])?",
+    "bigint": r"-?[0-9]+",
+    "date": r"[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    "timestamp_ntz": r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}",
+}
+_SQL_TYPES = {"decimal(10,2)": "DECIMAL(10,2)", "decimal(3,1)": "DECIMAL(3,1)",
+              "bigint": "BIGINT", "date": "DATE", "timestamp_ntz": "TIMESTAMP"}
+
+
+def _parsed_sql(feed: str, schema: T.StructType) -> str:
+    n = len(schema.fields)
+    cols, problems = [], []
+    for i, f in enumerate(schema.fields):
+        v = f"vals[{i + 1}]"
+        tname = _type_name(f.dataType)
+        if tname in _SQL_LITERALS:
+            typed = (f"CASE WHEN regexp_full_match({v}, '{_SQL_LITERALS[tname]}') "
+                     f"THEN TRY_CAST({v} AS {_SQL_TYPES[tname]}) END")
+            cols.append(f"{typed} AS {f.name}")
+            problems.append(f"WHEN {v} IS NOT NULL AND ({typed}) IS NULL "
+                            f"THEN 'bad {f.name}: ' || {v}")
+        else:
+            cols.append(f"{v} AS {f.name}")
+    reason = ("CASE WHEN NOT ok THEN 'malformed quoting' "
+              f"WHEN n <> {n} THEN 'expected {n} fields, got ' || n "
+              + " ".join(problems) + " END")
+    return f"""
+  SELECT file_name, line_no, line, {", ".join(cols)}, {reason} AS reason
+  FROM (
+    SELECT *, len(tok) AS n,
+           list_transform(tok, lambda x: CASE WHEN starts_with(x, '"')
+                                              THEN replace(x[2:-2], '""', '"')
+                                              WHEN x = '' OR x = '\\N' THEN NULL
+                                              ELSE x END) AS vals
+    FROM (
+      SELECT file_name, line_no, line,
+             regexp_full_match(t, '(?:{_SQL_FIELD})(?:,(?:{_SQL_FIELD}))*') AS ok,
+             regexp_extract_all(',' || t, ',({_SQL_FIELD})', 1) AS tok
+      FROM (
+        SELECT file_name, line_no, line, regexp_replace(line, '\\r$', '') AS t
+        FROM landed_lines
+        WHERE starts_with(file_name, 'landing/{feed}/')
+        QUALIFY landed_at = min(landed_at) OVER (PARTITION BY file_name))
+      WHERE line_no > 1))"""
+
+
+def _load_sql(feed: str) -> str:
+    schema = S.FEEDS[feed]
+    return (f"SELECT file_name, line_no, {', '.join(S.names(schema))} "
+            f"FROM ({_parsed_sql(feed, schema)}) WHERE reason IS NULL")
+
+
+LOAD_LANDED_ORDERS_SQL = _load_sql("orders")
+LOAD_LANDED_ORDER_ITEMS_SQL = _load_sql("order_items")
+LOAD_LANDED_CUSTOMERS_SQL = _load_sql("customers")
+LOAD_LANDED_RESTAURANTS_SQL = _load_sql("restaurants")
+LOAD_LANDED_MENU_ITEMS_SQL = _load_sql("menu_items")
+QUARANTINE_LANDED_LINES_SQL = " UNION ALL ".join(
+    f"SELECT '{feed}' AS feed, file_name, line_no, line, reason "
+    f"FROM ({_parsed_sql(feed, schema)}) WHERE reason IS NOT NULL"
+    for feed, schema in S.FEEDS.items())

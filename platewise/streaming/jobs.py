@@ -62,11 +62,14 @@ class LandedOrdersIngest:
         done = done.where(F.col("batch") < batch_id).select("file_name")
         lines = lines.join(done, "file_name", "left_anti")
         parsed = landed.parse_lines(lines.where(F.col("line_no") > 1), S.ORDERS)
+        # Kept for the two writes below, so the lines are parsed once per batch.
+        parsed = parsed.persist()
         write_batch(parsed.where(F.col("reason").isNull())
                     .select("file_name", "line_no", *S.names(S.ORDERS)), self.rows, batch_id)
         write_batch(parsed.where(F.col("reason").isNotNull())
                     .select(F.lit("orders").alias("feed"), "file_name", "line_no", "line",
                             "reason"), self.bad, batch_id)
+        parsed.unpersist()
         write_batch(lines.select("file_name").distinct(), self.files, batch_id)
 
     def run(self, stream: DataFrame, checkpoint: str) -> None:

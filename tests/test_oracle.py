@@ -3,14 +3,23 @@
 import pytest
 
 from helpers import bag, duck, rows
-from platewise.plans import checks, reporting, staging, warehouse
+from platewise.plans import checks, landing, reporting, staging, warehouse
+from platewise.sources import landed
 
 RAW = ["raw_customers", "raw_restaurants", "raw_menu_items", "raw_orders", "raw_order_items",
-       "customer_snapshots"]
+       "customer_snapshots", "landed_lines"]
 
 CASES = [
     (warehouse.build_warehouse, warehouse.BUILD_WAREHOUSE_SQL),
     (staging.stage_orders, staging.STAGE_ORDERS_SQL),
+    (landing.load_landed_orders, landed.LOAD_LANDED_ORDERS_SQL),
+    (landing.load_landed_order_items, landed.LOAD_LANDED_ORDER_ITEMS_SQL),
+    (landing.load_landed_customers, landed.LOAD_LANDED_CUSTOMERS_SQL),
+    (landing.load_landed_restaurants, landed.LOAD_LANDED_RESTAURANTS_SQL),
+    (landing.load_landed_menu_items, landed.LOAD_LANDED_MENU_ITEMS_SQL),
+    (landing.quarantine_landed_lines, landed.QUARANTINE_LANDED_LINES_SQL),
+    (landing.upsert_stage_orders, landing.UPSERT_STAGE_ORDERS_SQL),
+    (landing.daily_refresh, landing.DAILY_REFRESH_SQL),
     (staging.stage_customers, staging.STAGE_CUSTOMERS_SQL),
     (staging.stage_restaurants, staging.STAGE_RESTAURANTS_SQL),
     (staging.stage_menu_items, staging.STAGE_MENU_ITEMS_SQL),

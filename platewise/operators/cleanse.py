@@ -12,7 +12,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewise.functions.rules import feed_rules, apply_rules
+from platewise.functions.rules import apply_rules, feed_rules
+from platewise.operators.keys import dense_index
 
 ORDER_KEY = ["order_id"]
 ORDER_VERSION = "last_updated_timestamp"
@@ -37,6 +38,27 @@ def rank_versions(df: DataFrame, keys: list[str] = ORDER_KEY, version: str = ORD
     return df.withColumn(name, F.row_number().over(w))
 
 
+def rank_versions_by_sort(df: DataFrame, keys: list[str] = ORDER_KEY,
+                          version: str = ORDER_VERSION, ties: list[str] = ORDER_TIES,
+                          name: str = "rn") -> DataFrame:
+    """``rank_versions`` without a per-key window, for keys that may be hot.
+
+    A window sends every row of a key to one task; if one key (all null ids,
+    say) holds a large share of the rows, that task holds them all. Here the
+    rows are range-partitioned by (key, version order), so a hot key spreads
+    over many tasks; each row's global position comes from ``dense_index``,
+    and its rank is that position minus the first position of its key (a
+    partial aggregate, joined back null-safely).
+    """
+    order = [F.col(k).asc_nulls_first() for k in keys] + version_order(version, ties)
+    indexed = dense_index(df.orderBy(*order), "_g")
+    first = indexed.groupBy(*keys).agg(F.min("_g").alias("_g0"))
+    first = first.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_g0")
+    cond = [indexed[k].eqNullSafe(first[f"_k_{k}"]) for k in keys]
+    out = indexed.join(first, cond)
+    return out.select(*df.columns, (F.col("_g") - F.col("_g0") + 1).cast("int").alias(name))
+
+
 def keep_latest(df: DataFrame, keys: list[str] = ORDER_KEY, version: str = ORDER_VERSION,
                 ties: list[str] = ORDER_TIES) -> DataFrame:
     """The newest row per key, without validation.

@@ -59,9 +59,13 @@ def item_pairs(pub: DataFrame) -> DataFrame:
     per (order, item id, item name) with a line count, so an item repeated on
     many lines of one order adds one join row, and each pair weighs the
     product of the two counts. The self-join is an equi-join on ``order_id``
-    with the id inequality as a residual filter.
+    with the id inequality as a residual filter. Lines are hash-partitioned by
+    ``order_id`` once; the per-item count and both sides of the join reuse that
+    partitioning, so a large sort-merge join adds no further exchange.
     """
-    per_item = (live(pub).groupBy("order_id", "menu_item_id", "menu_item_name")
+    per_item = (live(pub).select("order_id", "menu_item_id", "menu_item_name")
+                .repartition("order_id")
+                .groupBy("order_id", "menu_item_id", "menu_item_name")
                 .agg(F.count(F.lit(1)).alias("n")))
     a, b = per_item.alias("a"), per_item.alias("b")
     pairs = a.join(b, (F.col("a.order_id") == F.col("b.order_id"))

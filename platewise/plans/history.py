@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from platewise import schemas as S
 from platewise.operators import cleanse, quality, scd2
 from platewise.operators.keys import next_key_start
-from platewise.plans.warehouse import DEFAULT_AS_OF, Warehouse, built, warehouse_for
+from platewise.plans.warehouse import DEFAULT_AS_OF, STAGED_SQL, Warehouse, built, warehouse_for
 from platewise.sources import fs
 from platewise.sources.tables import RAW_TABLES, read_table
 
@@ -149,3 +149,59 @@ def dq_duplicate_customer_sk(spark: SparkSession, inputs: str) -> DataFrame:
 
 def dq_multiple_current(spark: SparkSession, inputs: str) -> DataFrame:
     return quality.multiple_current(customer_history(spark, inputs), KEY)
+
+
+# Reference SQL (DuckDB) for the history, without surrogate keys: each snapshot
+# merge is a step of set operations on the current rows, for the snapshot
+# dates the customer_snapshots table holds.
+SNAPSHOT_DATES = ("2026-03-01", "2026-06-01", "2026-09-01", "2026-12-01")
+
+
+def _history_sql(dates: tuple[str, ...] = SNAPSHOT_DATES, first: str = DEFAULT_AS_OF) -> str:
+    ctes = ["""c0 AS (SELECT customer_id, customer_name, city, DATE '%s' AS s FROM raw_customers
+  WHERE customer_id IS NOT NULL AND customer_name IS NOT NULL AND city IS NOT NULL)""" % first]
+    for k, day in enumerate(dates, 1):
+        ctes.append(f"""s{k} AS (SELECT customer_id, customer_name, city FROM customer_snapshots
+  WHERE snapshot_date = DATE '{day}' AND customer_id IS NOT NULL AND customer_name IS NOT NULL
+    AND city IS NOT NULL)""")
+        ctes.append(f"""x{k} AS (SELECT c.*, EXISTS (SELECT 1 FROM s{k} s WHERE s.customer_id = c.customer_id
+    AND (s.customer_name <> c.customer_name OR s.city <> c.city)) AS closing FROM c{k - 1} c)""")
+        ctes.append(f"""k{k} AS (SELECT customer_id, customer_name, city, s,
+    DATE '{day}' - INTERVAL 1 DAY AS e FROM x{k} WHERE closing)""")
+        ctes.append(f"""c{k} AS (SELECT customer_id, customer_name, city, s FROM x{k} WHERE NOT closing
+  UNION ALL
+  SELECT customer_id, customer_name, city, DATE '{day}' FROM s{k} s
+  WHERE NOT EXISTS (SELECT 1 FROM x{k} c WHERE NOT c.closing AND c.customer_id = s.customer_id))""")
+        ctes.append(f"""q{k} AS (SELECT DATE '{day}' AS snapshot_date,
+    CASE WHEN NOT EXISTS (SELECT 1 FROM c{k - 1} c WHERE c.customer_id = s.customer_id) THEN 'new'
+         WHEN EXISTS (SELECT 1 FROM c{k - 1} c WHERE c.customer_id = s.customer_id
+           AND (c.customer_name <> s.customer_name OR c.city <> s.city)) THEN 'changed'
+         ELSE 'unchanged' END AS change_kind FROM s{k} s)""")
+    n = len(dates)
+    closed = " UNION ALL ".join(
+        f"SELECT customer_id, customer_name, city, s, CAST(e AS DATE), FALSE FROM k{k}"
+        for k in range(1, n + 1))
+    ctes.append(f"""history AS (
+  SELECT customer_id, customer_name, city, s AS effective_start_date,
+         DATE '9999-12-31' AS effective_end_date, TRUE AS is_current FROM c{n}
+  UNION ALL {closed})""")
+    ctes.append("changes AS (" + " UNION ALL ".join(f"SELECT * FROM q{k}"
+                                                     for k in range(1, n + 1)) + ")")
+    return "WITH " + ",\n".join(ctes) + "\n"
+
+
+HISTORY_SQL = _history_sql()
+HISTORY_WITHOUT_KEYS_SQL = HISTORY_SQL + "SELECT * FROM history"
+
+DQ_MULTIPLE_CURRENT_SQL = HISTORY_SQL + """
+SELECT customer_id, COUNT(*) AS current_record_count FROM history WHERE is_current
+GROUP BY 1 HAVING COUNT(*) > 1"""
+
+SNAPSHOT_CHANGE_SUMMARY_SQL = HISTORY_SQL + """
+SELECT snapshot_date, change_kind, COUNT(*) AS staged_rows FROM changes GROUP BY 1, 2"""
+
+CUSTOMER_VERSION_AT_ORDER_DATE_SQL = HISTORY_SQL.replace("WITH ", "WITH " + STAGED_SQL + ",", 1) \
+    + """
+SELECT o.order_id, o.customer_id, o.order_date, h.customer_name, h.city
+FROM stage_orders o LEFT JOIN history h ON h.customer_id = o.customer_id
+ AND h.effective_start_date <= o.order_date AND o.order_date <= h.effective_end_date"""

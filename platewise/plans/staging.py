@@ -50,9 +50,13 @@ def fact_order_item(spark: SparkSession, inputs: str) -> DataFrame:
 
 
 def rank_order_versions(spark: SparkSession, inputs: str) -> DataFrame:
-    """Every raw order version with its recency rank, sorted by order and rank."""
+    """Every raw order version with its recency rank, sorted by order and rank.
+
+    Ranked by a distributed sort rather than a per-order window, so a hot
+    order id (or the group of all null ids) never lands in a single task.
+    """
     raw = read_table(spark, inputs, "raw_orders", S.ORDERS)
-    ranked = cleanse.rank_versions(raw)
+    ranked = cleanse.rank_versions_by_sort(raw)
     return ranked.withColumn("rn", F.col("rn").cast("int")).orderBy(
         F.col("order_id").asc_nulls_first(), "rn")
 
@@ -267,3 +271,8 @@ SELECT customer_id, customer_name,
        CASE WHEN lower(trim(city)) = 'varnpur' THEN 'Varnpur' ELSE city END AS city
 FROM stage_customers"""
 
+
+RANK_ORDER_VERSIONS_SQL = f"""
+SELECT *, CAST(row_number() OVER (PARTITION BY order_id ORDER BY {_VERSION_ORDER}) AS INTEGER)
+  AS rn
+FROM raw_orders"""

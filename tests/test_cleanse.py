@@ -88,3 +88,24 @@ def test_update_where_sees_old_row(spark):
     assert got["C2"] == ("VARNPUR ", "Varnpur")
     assert got["C3"] == ("C", "Other")
     assert got["C4"] == ("D", None)
+
+
+def test_sort_ranking_equals_window_ranking(spark, data_dir):
+    raw = spark.read.parquet(f"{data_dir}/odd/raw_orders.parquet").select(*S.names(S.ORDERS))
+    a = cleanse.rank_versions(raw).collect()
+    b = cleanse.rank_versions_by_sort(raw).collect()
+    assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
+
+
+def test_sort_ranking_splits_a_hot_key(spark):
+    # Made-up rows: one null order id holds most of them.
+    t0 = ts("2026-01-01 00:00:00")
+    import datetime as dt
+    data = [(None, f"C{i}", "R1", d("2026-01-01"), D("1.00"), "A", t0 + dt.timedelta(seconds=i))
+            for i in range(3000)] + [("7", "C1", "R1", d("2026-01-01"), D("1.00"), "A", t0)]
+    df = spark.createDataFrame(data, S.ORDERS).repartition(6)
+    out = cleanse.rank_versions_by_sort(df)
+    nulls = out.where(F.col("order_id").isNull()).orderBy("rn").collect()
+    assert [r.rn for r in nulls] == list(range(1, 3001))
+    assert nulls[0].customer_id == "C2999"  # newest first
+    assert out.where(F.col("order_id") == "7").first().rn == 1

@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import bag, duck, rows
-from platewise.plans import checks, landing, reporting, staging, warehouse
+from platewise.plans import checks, history, landing, reporting, staging, warehouse
 from platewise.sources import landed
 
 RAW = ["raw_customers", "raw_restaurants", "raw_menu_items", "raw_orders", "raw_order_items",
@@ -25,6 +25,10 @@ CASES = [
     (staging.stage_menu_items, staging.STAGE_MENU_ITEMS_SQL),
     (staging.stage_order_items, staging.STAGE_ORDER_ITEMS_SQL),
     (staging.latest_orders, staging.LATEST_ORDERS_SQL),
+    (staging.rank_order_versions, staging.RANK_ORDER_VERSIONS_SQL),
+    (history.dq_multiple_current, history.DQ_MULTIPLE_CURRENT_SQL),
+    (history.snapshot_change_summary, history.SNAPSHOT_CHANGE_SUMMARY_SQL),
+    (history.customer_version_at_order_date, history.CUSTOMER_VERSION_AT_ORDER_DATE_SQL),
     (staging.rejected_rows_by_rule, staging.REJECTED_ROWS_BY_RULE_SQL),
     (staging.duplicate_raw_rows, staging.DUPLICATE_RAW_ROWS_SQL),
     (staging.duplicate_business_keys, staging.DUPLICATE_BUSINESS_KEYS_SQL),
@@ -80,3 +84,19 @@ def test_odd_tables(spark, data_dir):
     rate = reporting.cancellation_rate(spark, odd)
     assert bag(rows(rate)) == bag(duck(odd, RAW).sql(reporting.CANCELLATION_RATE_SQL)
                                   .fetchall())
+
+
+def test_history_without_keys(spark, small):
+    dim = history.apply_customer_snapshots(spark, small).drop("customer_sk")
+    exp = duck(small, RAW).sql(history.HISTORY_WITHOUT_KEYS_SQL).fetchall()
+    assert bag(rows(dim)) == bag(exp)
+    got = history.apply_customer_snapshots(spark, small)
+    assert got.select("customer_sk").distinct().count() == got.count()
+
+
+def test_same_day_merge_inverts_closed_versions(spark, small):
+    got = history.dq_inverted_validity(spark, small).drop("customer_sk")
+    sql = history._history_sql(("2026-03-01",), "2026-03-01") + \
+        "SELECT * FROM history WHERE effective_end_date < effective_start_date"
+    assert bag(rows(got)) == bag(duck(small, RAW).sql(sql).fetchall())
+    assert got.count() > 0

@@ -157,7 +157,7 @@ def dq_multiple_current(spark: SparkSession, inputs: str) -> DataFrame:
 SNAPSHOT_DATES = ("2026-03-01", "2026-06-01", "2026-09-01", "2026-12-01")
 
 
-def _history_sql(dates: tuple[str, ...] = SNAPSHOT_DATES, first: str = DEFAULT_AS_OF) -> str:
+def history_sql(dates: tuple[str, ...] = SNAPSHOT_DATES, first: str = DEFAULT_AS_OF) -> str:
     ctes = ["""c0 AS (SELECT customer_id, customer_name, city, DATE '%s' AS s FROM raw_customers
   WHERE customer_id IS NOT NULL AND customer_name IS NOT NULL AND city IS NOT NULL)""" % first]
     for k, day in enumerate(dates, 1):
@@ -190,7 +190,7 @@ def _history_sql(dates: tuple[str, ...] = SNAPSHOT_DATES, first: str = DEFAULT_A
     return "WITH " + ",\n".join(ctes) + "\n"
 
 
-HISTORY_SQL = _history_sql()
+HISTORY_SQL = history_sql()
 HISTORY_WITHOUT_KEYS_SQL = HISTORY_SQL + "SELECT * FROM history"
 
 DQ_MULTIPLE_CURRENT_SQL = HISTORY_SQL + """

@@ -20,7 +20,7 @@ from platewise import schemas as S
 from platewise.operators import cleanse
 from platewise.plans.warehouse import (BUILD_WAREHOUSE_SQL, STAGED_SQL, Warehouse, build,
                                         open_built, warehouse_for)
-from platewise.sources import landed
+from platewise.sources import fs, landed
 from platewise.sources.tables import RAW_TABLES, read_raw, read_table
 
 LANDING_TABLES = tuple(RAW_TABLES) + ("landed_lines",)
@@ -117,6 +117,42 @@ def combined_raw(spark: SparkSession, inputs: str) -> dict[str, DataFrame]:
             for feed, df in raw.items()}
 
 
+STAGED_BY_MONTH = S.with_field(S.ORDERS, "order_month", "date")
+
+
+def upsert_orders(spark: SparkSession, wh: Warehouse, candidates: DataFrame) -> DataFrame:
+    """Merge candidate order versions into ``stage/orders``, partitioned by order month.
+
+    Only months that hold a touched order (its stored row, or a new valid
+    version) are read and rewritten: the merged rows of those months are
+    stored once under ``_work`` and then replace exactly those partitions.
+    Each touched order keeps its newest valid version, so rerunning the same
+    candidates rewrites the same rows.
+    """
+    path = wh.path("stage", "orders")
+    month = F.trunc(F.col("order_date"), "month")
+    new = cleanse.apply_rules(candidates.select(*S.names(S.ORDERS)),
+                              cleanse.feed_rules("orders"))
+    stored = spark.read.schema(STAGED_BY_MONTH).parquet(path)
+    touched = new.select("order_id").distinct()
+    months_df = (stored.join(touched, "order_id", "left_semi").select("order_month")
+                 .union(new.select(month.alias("order_month"))).distinct())
+    # One value per calendar month: a small, bounded list.
+    months = [r[0] for r in months_df.collect()]
+    if not months:
+        return stored.select(*S.names(S.ORDERS))
+    affected = stored.where(F.col("order_month").isin(months)).select(*S.names(S.ORDERS))
+    merged = cleanse.keep_latest(affected.unionByName(new)).withColumn("order_month", month)
+    merged = wh.materialize(merged, "merged_orders")
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("order_month").parquet(path))
+    kept = {r[0] for r in merged.select("order_month").distinct().collect()}
+    for m in set(months) - kept:
+        fs.delete(spark, f"{path}/order_month={m}")
+    wh.drop_work()
+    return spark.read.schema(STAGED_BY_MONTH).parquet(path).select(*S.names(S.ORDERS))
+
+
 def upsert_stage_orders(spark: SparkSession, inputs: str) -> DataFrame:
     """Merge landed order versions into the stored staged orders.
 
@@ -126,12 +162,12 @@ def upsert_stage_orders(spark: SparkSession, inputs: str) -> DataFrame:
     """
     wh = warehouse_for(spark, inputs, "upsert", tables=LANDING_TABLES)
     if not wh.has("stage", "orders"):
-        wh.write(cleanse.stage_orders(read_table(spark, inputs, "raw_orders", S.ORDERS)),
-                 "stage", "orders")
+        initial = cleanse.stage_orders(read_table(spark, inputs, "raw_orders", S.ORDERS))
+        (initial.withColumn("order_month", F.trunc(F.col("order_date"), "month"))
+         .write.mode("overwrite").partitionBy("order_month").parquet(wh.path("stage", "orders")))
     landed_orders = landed_rows(spark, landed_store(spark, inputs), "orders") \
         .select(*S.names(S.ORDERS))
-    merged = cleanse.stage_orders(wh.read("stage", "orders").unionByName(landed_orders))
-    return wh.replace(merged, "stage", "orders")
+    return upsert_orders(spark, wh, landed_orders)
 
 
 def daily_refresh(spark: SparkSession, inputs: str,

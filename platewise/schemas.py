@@ -93,5 +93,10 @@ PUB_ORDER_ITEM = ddl(
     "net_amount decimal(12,2)")
 
 
+def with_field(schema: T.StructType, name: str, type_: str) -> T.StructType:
+    """A copy of ``schema`` with one more nullable column (``StructType.add`` mutates)."""
+    return T.StructType(list(schema.fields) + [T.StructField(name, data_type(type_), True)])
+
+
 def names(schema: T.StructType) -> list[str]:
     return [f.name for f in schema.fields]

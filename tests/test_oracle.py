@@ -96,7 +96,7 @@ def test_history_without_keys(spark, small):
 
 def test_same_day_merge_inverts_closed_versions(spark, small):
     got = history.dq_inverted_validity(spark, small).drop("customer_sk")
-    sql = history._history_sql(("2026-03-01",), "2026-03-01") + \
+    sql = history.history_sql(("2026-03-01",), "2026-03-01") + \
         "SELECT * FROM history WHERE effective_end_date < effective_start_date"
     assert bag(rows(got)) == bag(duck(small, RAW).sql(sql).fetchall())
     assert got.count() > 0

@@ -120,3 +120,25 @@ def test_live_units_retract_cancelled_orders(spark, scratch):
     job.run(events, f"{base}/ck")
     assert [tuple(r) for r in job.result().collect()] == [("R1", "Rn", 3)]
     assert job.result().where(F.col("total_quantity_ordered") <= 0).count() == 0
+
+
+def test_upsert_rewrites_only_touched_months(spark):
+    from platewise.plans.landing import upsert_orders
+    from platewise.plans.warehouse import Warehouse
+    wh = Warehouse(spark, _base(spark))
+    path = wh.path("stage", "orders")
+    start = spark.createDataFrame(ORDERS[:2] + ORDERS[4:5], S.ORDERS)
+    start = cleanse.stage_orders(start).withColumn("order_month", F.trunc("order_date", "month"))
+    feb = spark.createDataFrame(
+        [("5", "C5", "R1", d("2026-02-10"), D("3.00"), "PLACED", ts("2026-02-10 10:00:00"))],
+        S.ORDERS)
+    start.unionByName(cleanse.stage_orders(feb).withColumn(
+        "order_month", F.trunc("order_date", "month"))).write.partitionBy("order_month") \
+        .parquet(path)
+    before = {f for f in os.listdir(f"{path}/order_month=2026-02-01")}
+    late = spark.createDataFrame(ORDERS[2:4] + ORDERS[5:], S.ORDERS)
+    out = bag(rows(upsert_orders(spark, wh, late)))
+    again = bag(rows(upsert_orders(spark, wh, late)))
+    every = spark.createDataFrame(ORDERS, S.ORDERS).unionByName(feb)
+    assert out == bag(rows(cleanse.stage_orders(every))) == again
+    assert {f for f in os.listdir(f"{path}/order_month=2026-02-01")} == before

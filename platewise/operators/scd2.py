@@ -64,17 +64,14 @@ def _differs(cur: DataFrame, staged: DataFrame, key: str, tracked: list[str]) ->
     return (cur[key] == staged[key]) & changed
 
 
-def scd2_merge(dim: DataFrame, staged: DataFrame, key: str, tracked: list[str],
-               as_of: dt.date | str, sk: str, key_start: int) -> DataFrame:
-    """Merge a staged snapshot into the history.
-
-    1. Close every current row whose key has a staged row differing in a
-       tracked column (a null never differs).
-    2. Insert every staged row whose key then has no current row: changed and
-       new keys. Keys missing from the snapshot stay current; nothing is deleted.
-
-    A key with two staged rows, one changed, gets two current rows. Both steps
-    are joins on ``key`` (the same exchange is reused), plus one anti-join.
+def scd2_expire(dim: DataFrame, staged: DataFrame, key: str, tracked: list[str],
+                as_of: dt.date | str) -> DataFrame:
+    """Close every current row whose key has a staged row differing in a tracked column.
+
+    ``<>`` is not null-safe, so a difference involving a null is no change.
+    The rows to close are found with a semi-join on ``key`` plus the
+    difference as a residual condition; its complement is the anti-join on
+    the same condition, and both reuse one exchange per side.
     """
     cur = dim.where(_is_current())
     hist = dim.where(~_is_current())
@@ -82,10 +79,25 @@ def scd2_merge(dim: DataFrame, staged: DataFrame, key: str, tracked: list[str],
     c = cur.alias("c")
     to_close = c.join(s, _differs(c, s, key, tracked), "left_semi")
     keep = c.join(s, _differs(c, s, key, tracked), "left_anti")
-    inserts = staged.select(key, *tracked).join(keep.select(key), key, "left_anti")
+    return hist.unionByName(_close(to_close, as_of)).unionByName(keep)
+
+
+def scd2_merge(dim: DataFrame, staged: DataFrame, key: str, tracked: list[str],
+               as_of: dt.date | str, sk: str, key_start: int) -> DataFrame:
+    """Merge a staged snapshot into the history: expire, then insert.
+
+    1. ``scd2_expire`` closes changed current rows.
+    2. Every staged row whose key then has no current row is inserted as a
+       new current version with a new key: changed and new keys alike. Keys
+       missing from the snapshot stay current; nothing is deleted.
+
+    A key with two staged rows, one changed, gets two current rows.
+    """
+    expired = scd2_expire(dim, staged, key, tracked, as_of)
+    current_keys = expired.where(_is_current()).select(key)
+    inserts = staged.select(key, *tracked).join(current_keys, key, "left_anti")
     inserts = assign_keys(scd2_initialize(inserts, as_of), sk, key_start).select(*dim.columns)
-    return (hist.unionByName(_close(to_close, as_of)).unionByName(keep)
-            .unionByName(inserts))
+    return expired.unionByName(inserts)
 
 
 def classify_snapshot(dim: DataFrame, staged: DataFrame, key: str,

@@ -106,6 +106,15 @@ def scd2_targeted_change(spark: SparkSession, inputs: str, ids: Column | None =
     return dim.select(*S.names(S.DIM_CUSTOMER))
 
 
+def scd2_expire_first_snapshot(spark: SparkSession, inputs: str) -> DataFrame:
+    """The initial dimension with the first snapshot's changes closed, before inserts."""
+    initial = built(spark, inputs, DEFAULT_AS_OF)["dim_customer"]
+    snaps = read_table(spark, inputs, "customer_snapshots", S.CUSTOMER_SNAPSHOTS)
+    day = snapshot_dates(snaps)[0]
+    return scd2.scd2_expire(initial, staged_snapshot(snaps, day), KEY, TRACKED, day) \
+        .select(*S.names(S.DIM_CUSTOMER))
+
+
 def customer_version_at_order_date(spark: SparkSession, inputs: str) -> DataFrame:
     """For each staged order, the customer version valid on its order date.
 

@@ -170,6 +170,25 @@ def upsert_stage_orders(spark: SparkSession, inputs: str) -> DataFrame:
     return upsert_orders(spark, wh, landed_orders)
 
 
+def typed_append(spark: SparkSession, inputs: str) -> DataFrame:
+    """Append the good landed order rows to a stored raw orders table.
+
+    The raw feed is the table's first batch; each landing batch is appended
+    cast to the declared column types, and appending a batch again replaces it.
+    """
+    from platewise.plans.staging import append_typed
+
+    store = landed_store(spark, inputs)
+    wh = warehouse_for(spark, inputs, "append", tables=LANDING_TABLES)
+    if not wh.has("raw", "orders"):
+        append_typed(wh, read_table(spark, inputs, "raw_orders"), "raw", "orders", S.ORDERS,
+                     "initial")
+    for batch in fs.list_dirs(spark, store.path("raw", "landed_orders")):
+        rows = spark.read.parquet(f"{store.path('raw', 'landed_orders')}/{batch}")
+        append_typed(wh, rows, "raw", "orders", S.ORDERS, batch.split("=", 1)[1])
+    return wh.read("raw", "orders").select(*S.names(S.ORDERS))
+
+
 def daily_refresh(spark: SparkSession, inputs: str,
                   as_of: dt.date | str = REFRESH_AS_OF) -> DataFrame:
     """Load landed files, merge them into staging and republish; reruns add nothing."""
@@ -194,3 +213,6 @@ def _with_landed(sql_body: str) -> str:
 
 UPSERT_STAGE_ORDERS_SQL = _with_landed("WITH " + STAGED_SQL + "SELECT * FROM stage_orders")
 DAILY_REFRESH_SQL = _with_landed(BUILD_WAREHOUSE_SQL)
+
+TYPED_APPEND_SQL = ("SELECT * FROM raw_orders UNION ALL SELECT " + ", ".join(S.names(S.ORDERS))
+                    + " FROM (" + landed.LOAD_LANDED_ORDERS_SQL + ")")

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platewise import schemas as S
-from platewise.operators import cleanse, quality
+from platewise.operators import cleanse, model, quality
 from platewise.operators.keys import assign_keys
 from platewise.plans.warehouse import DEFAULT_AS_OF, STAGED_SQL, built, warehouse_for
-from platewise.sources.tables import read_raw, read_table
+from platewise.sources.tables import conform, read_raw, read_table
 
 
 def stage_orders(spark: SparkSession, inputs: str) -> DataFrame:
@@ -49,6 +49,45 @@ def fact_order_item(spark: SparkSession, inputs: str) -> DataFrame:
     return built(spark, inputs)["fact_order_item"]
 
 
+def _raw_loader(feed: str):
+    def job(spark: SparkSession, inputs: str) -> DataFrame:
+        """Bulk-load one raw feed: conform it to its declared schema and store it."""
+        wh = warehouse_for(spark, inputs, "raw", feed, tables=(f"raw_{feed}",))
+        if not wh.has("raw", feed):
+            append_typed(wh, read_table(spark, inputs, f"raw_{feed}"), "raw", feed,
+                         S.FEEDS[feed], "initial")
+        return wh.read("raw", feed).select(*S.names(S.FEEDS[feed]))
+    job.__name__ = f"raw_{feed}"
+    return job
+
+
+raw_orders = _raw_loader("orders")
+raw_customers = _raw_loader("customers")
+raw_restaurants = _raw_loader("restaurants")
+raw_menu_items = _raw_loader("menu_items")
+raw_order_items = _raw_loader("order_items")
+
+
+def append_typed(wh, df: DataFrame, layer: str, table: str, schema, batch: str) -> None:
+    """Append ``df`` to a declared table, cast to its column types, as one batch.
+
+    The batch lands in its own ``load=<batch>`` folder, so appending the same
+    batch again replaces it instead of doubling it.
+    """
+    (conform(df, schema).withColumn("load", F.lit(batch)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("load")
+     .parquet(wh.path(layer, table)))
+
+
+def line_amounts(spark: SparkSession, inputs: str) -> DataFrame:
+    """Staged order lines with gross and net amounts."""
+    return model.line_amounts(built(spark, inputs)["stage_order_items"])
+
+
+def prepub_order_item(spark: SparkSession, inputs: str) -> DataFrame:
+    return built(spark, inputs)["prepub_order_item"]
+
+
 def rank_order_versions(spark: SparkSession, inputs: str) -> DataFrame:
     """Every raw order version with its recency rank, sorted by order and rank.
 
@@ -276,3 +315,8 @@ RANK_ORDER_VERSIONS_SQL = f"""
 SELECT *, CAST(row_number() OVER (PARTITION BY order_id ORDER BY {_VERSION_ORDER}) AS INTEGER)
   AS rn
 FROM raw_orders"""
+
+LINE_AMOUNTS_SQL = "WITH " + STAGED_SQL + """
+SELECT *, CAST(quantity * unit_price AS DECIMAL(12,2)) AS gross_amount,
+       CAST(quantity * unit_price - discount_amount AS DECIMAL(12,2)) AS net_amount
+FROM stage_order_items"""

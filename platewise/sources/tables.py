@@ -12,7 +12,8 @@ from platewise import schemas as S
 
 # CSV dialect of the landing area: one header line, optional double quotes with
 # a doubled quote as escape, an unquoted empty field or \N as null, a quoted
-# empty field as an empty string, and a load that fails on a malformed row.
+# empty field as an empty string, text kept exactly (no trimming), and a load
+# that fails on a malformed row.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -23,6 +24,8 @@ CSV_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "enforceSchema": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 RAW_TABLES = {f"raw_{feed}": schema for feed, schema in S.FEEDS.items()}

@@ -71,3 +71,17 @@ def test_only_earliest_copy_counts_and_header_is_skipped(spark):
     assert [(r.restaurant_id, r.rating, r.line_no) for r in good] == [("R1", D("6.5"), 2)]
     bad = landed.quarantine(df).collect()
     assert [(r.feed, r.line_no) for r in bad] == [("restaurants", 3)]
+
+
+def test_feed_csv_reader_keeps_text_exactly(spark, scratch):
+    from platewise.sources.tables import read_feed_csv
+    with open(f"{scratch}/customers.csv", "w") as fh:
+        fh.write('customer_id,customer_name,city\n'
+                 'C1," Lee, Ann ",X\n'
+                 'C2,"Bo ""Express""", Y \n'
+                 'C3,Cy,""\n'
+                 'C4,,\\N\n')
+    got = {r.customer_id: (r.customer_name, r.city)
+           for r in read_feed_csv(spark, f"{scratch}/customers.csv", S.CUSTOMERS).collect()}
+    assert got == {"C1": (" Lee, Ann ", "X"), "C2": ('Bo "Express"', " Y "),
+                   "C3": ("Cy", ""), "C4": (None, None)}

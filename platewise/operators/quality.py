@@ -52,12 +52,10 @@ def multiple_current(dim: DataFrame, key: str = "customer_id") -> DataFrame:
 
 
 def layer_counts(fact: DataFrame, prepub: DataFrame, pub: DataFrame) -> DataFrame:
-    """One row with the three row counts side by side (three one-row aggregates)."""
-    f = fact.agg(F.count(F.lit(1)).alias("fact_count"))
-    p = prepub.agg(F.count(F.lit(1)).alias("prepub_count"))
-    u = pub.agg(F.count(F.lit(1)).alias("pub_count"))
-    # Each side is a global aggregate of exactly one row.
-    return f.crossJoin(p).crossJoin(u)
+    """One row with the three row counts side by side, as scalar subqueries."""
+    counts = {"fact_count": fact, "prepub_count": prepub, "pub_count": pub}
+    return fact.sparkSession.range(1).select(
+        *[df.agg(F.count(F.lit(1))).scalar().alias(name) for name, df in counts.items()])
 
 
 def scorecard(checks: dict[str, DataFrame]) -> DataFrame:

@@ -112,3 +112,24 @@ def test_cancellation_model_beats_chance_on_held_out_orders(spark, data_dir):
     first = pred.first()
     assert first.auc > 0.5
     assert pred.where(F.col("p_cancel").isNull()).count() == 0
+
+
+def test_segments_against_brute_force(spark, data_dir):
+    pub = published(spark, f"{data_dir}/sf0.001")
+    seg = {r.customer_id: r for r in A.rfm_segments(pub).collect()}
+    live = [r for r in pub.collect() if r.order_status is not None
+            and r.order_status != "CANCELLED"]
+    ref = max(r.order_date for r in live)
+    exp = {}
+    for r in live:
+        e = exp.setdefault(r.customer_id, {"orders": set(), "net": D("0"), "last": r.order_date})
+        e["orders"].add(r.order_id)
+        e["net"] += r.net_amount
+        e["last"] = max(e["last"], r.order_date)
+    assert set(seg) == set(exp)
+    for cid, e in exp.items():
+        got = seg[cid]
+        assert got.frequency == len(e["orders"]) and got.monetary == e["net"]
+        assert got.recency_days == (ref - e["last"]).days
+        assert {got.r_score, got.f_score, got.m_score} <= {1, 2, 3, 4}
+        assert got.segment in {"champions", "loyal", "new", "at_risk", "hibernating"}

@@ -158,7 +158,7 @@ def build(wh: Warehouse, raw: dict[str, DataFrame], as_of: dt.date | str) -> Bui
     """
     t: dict[str, DataFrame] = {}
     for feed, stager in cleanse.STAGERS.items():
-        t[f"stage_{feed}"] = wh.write(spread(stager(raw[feed])), "stage", feed)
+        t[f"stage_{feed}"] = wh.write(stager(spread(raw[feed])), "stage", feed)
     t["dim_customer"] = wh.write(model.dim_customer(t["stage_customers"], as_of),
                                  "dm", "dim_customer")
     t["dim_restaurant"] = wh.write(model.dim_restaurant(t["stage_restaurants"]),

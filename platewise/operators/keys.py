@@ -7,13 +7,13 @@ position in the lower). Keys are therefore not consecutive, and they are only
 stable once the result is written: store the table before joining on the key.
 
 ``dense_index`` numbers rows 0..n-1 without a global sort: it materializes the
-rows once, counts rows per partition, turns the counts into offsets (one row
-per partition, a proven small size) and adds each row's position.
+rows once, counts rows per partition, turns the counts into offsets (one
+number per partition, a proven small size) and adds each row's position.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -34,18 +34,23 @@ def dense_index(df: DataFrame, name: str, checkpoint: bool = True) -> DataFrame:
     """Add ``name``: consecutive integers 0..n-1 in partition order.
 
     The input is checkpointed to the shared checkpoint folder so both passes see
-    the same rows in the same partitions, even after an executor is lost.
+    the same rows in the same partitions, even after an executor is lost. Row
+    counts per partition (one number per partition) reach the driver, which
+    turns them into offsets; the offsets table is broadcast back.
     """
     tagged = df.withColumn("_pid", F.spark_partition_id()) \
                .withColumn("_mid", F.monotonically_increasing_id())
     if checkpoint:
         tagged = tagged.checkpoint(eager=True)
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_off", F.sum("_n").over(Window.orderBy("_pid").rowsBetween(
-            Window.unboundedPreceding, -1))).fillna(0, ["_off"]).select("_pid", "_off")
-    # One row per partition: small by construction, safe to broadcast.
+    counts = sorted((r["_pid"], r["_n"]) for r in
+                    tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n")).collect())
+    offsets, total = [], 0
+    for pid, n in counts:
+        offsets.append((pid, total))
+        total += n
+    spark = df.sparkSession
+    table = spark.createDataFrame(offsets or [(0, 0)], "_pid int, _off long")
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
-    return (tagged.join(F.broadcast(offsets), "_pid")
+    return (tagged.join(F.broadcast(table), "_pid")
             .withColumn(name, F.col("_off") + local)
             .drop("_pid", "_mid", "_off"))

@@ -89,7 +89,7 @@ def fact_order_item(lines: DataFrame, start: int = 1) -> DataFrame:
 
 
 def prepub_order_item(fact: DataFrame) -> DataFrame:
-    """The fact without its own key; no filter."""
+    """The fact without its own key; no filter (the joined lines give the same rows)."""
     return fact.select(*S.names(S.PREPUB_ORDER_ITEM))
 
 

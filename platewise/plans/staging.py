@@ -88,6 +88,18 @@ def prepub_order_item(spark: SparkSession, inputs: str) -> DataFrame:
     return built(spark, inputs)["prepub_order_item"]
 
 
+def pub_order_item(spark: SparkSession, inputs: str) -> DataFrame:
+    """Republish the stored pre-publication table by surrogate key.
+
+    Each line's customer, restaurant and item attributes are looked up by key,
+    with no current-version filter, so lines appended in earlier loads keep
+    the names that were current when they were loaded.
+    """
+    b = built(spark, inputs)
+    return model.publish(b["prepub_order_item"], b["dim_customer"], b["dim_restaurant"],
+                         b["dim_menu_item"])
+
+
 def rank_order_versions(spark: SparkSession, inputs: str) -> DataFrame:
     """Every raw order version with its recency rank, sorted by order and rank.
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -145,33 +147,52 @@ STORED = {
 }
 
 
+def _together(jobs: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    """Run independent writes as concurrent Spark jobs from driver threads.
+
+    Small tables each leave most executors idle; submitted together, their
+    tasks share the cluster.
+    """
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = {name: pool.submit(job) for name, job in jobs.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def build(wh: Warehouse, raw: dict[str, DataFrame], as_of: dt.date | str) -> Built:
     """Run the whole batch build and store every layer.
 
     Order: stage the five feeds (orders validated, then the newest valid
-    version kept); customer dimension initialized as current from ``as_of``;
-    restaurant dimension, then menu items pointing at it; then one join of
-    lines, orders, current customers, restaurants and items, stored once and
-    projected into the fact (with new line keys), the pre-publication copy and
-    the published wide table. Each stored table is read back, so later steps
-    never recompute earlier ones and surrogate keys are fixed once written.
+    version kept); customer dimension initialized as current from ``as_of``
+    and restaurant dimension, then menu items pointing at restaurants; then
+    one join of lines, orders, current customers, restaurants and items,
+    stored once and projected into the fact (with new line keys), the
+    pre-publication copy and the published wide table. Steps that do not
+    depend on each other run as concurrent jobs. Each stored table is read
+    back, so later steps never recompute earlier ones and surrogate keys are
+    fixed once written.
     """
     t: dict[str, DataFrame] = {}
-    for feed, stager in cleanse.STAGERS.items():
-        t[f"stage_{feed}"] = wh.write(stager(spread(raw[feed])), "stage", feed)
-    t["dim_customer"] = wh.write(model.dim_customer(t["stage_customers"], as_of),
-                                 "dm", "dim_customer")
-    t["dim_restaurant"] = wh.write(model.dim_restaurant(t["stage_restaurants"]),
-                                   "dm", "dim_restaurant")
+    t.update(_together({
+        f"stage_{feed}": (lambda f=feed, g=stager: wh.write(g(spread(raw[f])), "stage", f))
+        for feed, stager in cleanse.STAGERS.items()}))
+    t.update(_together({
+        "dim_customer": lambda: wh.write(model.dim_customer(t["stage_customers"], as_of),
+                                         "dm", "dim_customer"),
+        "dim_restaurant": lambda: wh.write(model.dim_restaurant(t["stage_restaurants"]),
+                                           "dm", "dim_restaurant"),
+    }))
     t["dim_menu_item"] = wh.write(
         model.dim_menu_item(t["stage_menu_items"], t["dim_restaurant"]), "dm", "dim_menu_item")
     lines = wh.materialize(model.order_lines(
         t["stage_order_items"], t["stage_orders"], t["dim_customer"], t["dim_restaurant"],
         t["dim_menu_item"]), "order_lines")
-    t["fact_order_item"] = wh.write(model.fact_order_item(lines), "dm", "fact_order_item")
-    t["prepub_order_item"] = wh.write(model.prepub_order_item(t["fact_order_item"]),
-                                      "prepub", "order_item")
-    t["pub_order_item"] = wh.write(model.pub_order_item(lines), "pub", "order_item")
+    t.update(_together({
+        "fact_order_item": lambda: wh.write(model.fact_order_item(lines), "dm",
+                                            "fact_order_item"),
+        "prepub_order_item": lambda: wh.write(model.prepub_order_item(lines), "prepub",
+                                              "order_item"),
+        "pub_order_item": lambda: wh.write(model.pub_order_item(lines), "pub", "order_item"),
+    }))
     wh.drop_work()
     wh.mark("BUILT")
     return Built(t)

@@ -11,6 +11,7 @@ RAW = ["raw_customers", "raw_restaurants", "raw_menu_items", "raw_orders", "raw_
 
 CASES = [
     (warehouse.build_warehouse, warehouse.BUILD_WAREHOUSE_SQL),
+    (staging.pub_order_item, warehouse.BUILD_WAREHOUSE_SQL),
     (staging.stage_orders, staging.STAGE_ORDERS_SQL),
     (landing.load_landed_orders, landed.LOAD_LANDED_ORDERS_SQL),
     (landing.load_landed_order_items, landed.LOAD_LANDED_ORDER_ITEMS_SQL),

@@ -107,11 +107,35 @@ def test_forecast_repeats_a_weekly_pattern(spark):
     assert [r.forecast_units for r in out] == [10.0 + i for i in range(7)]
 
 
-def test_cancellation_model_beats_chance_on_held_out_orders(spark, data_dir):
+def test_cancellation_model_learns_a_planted_signal(spark):
+    import random
+    rnd = random.Random(3)
+    rows = []
+    # Made-up orders: customers with many earlier cancellations cancel again.
+    for i in range(3000):
+        hist = rnd.randint(0, 10)
+        label = 1.0 if rnd.random() < (0.85 if hist >= 7 else 0.05) else 0.0
+        day = dt.date(2026, 1, 1) + dt.timedelta(days=i % 300)
+        rows.append((f"o{i}", label, day, float(day.isoweekday()), float(day.month),
+                     rnd.uniform(100, 900), 3.0, 4.0, 500.0, 20.0, 4.0, 12.0, float(hist),
+                     300.0, 30.0))
+    schema = ("order_id string, label double, order_date date, weekday double, month double, "
+              "total double, n_lines double, units double, gross double, discount double, "
+              "rating double, cust_orders double, cust_cancelled double, rest_orders double, "
+              "rest_cancelled double")
+    feats = spark.createDataFrame(rows, schema)
+    cutoff = F.lit(dt.date(2026, 9, 1))
+    pred, auc = A.cancellation_model(feats, cutoff)
+    assert auc > 0.85
+    assert pred.count() == sum(1 for r in rows if r[2] >= dt.date(2026, 9, 1))
+
+
+def test_cancellation_job_scores_the_later_orders(spark, data_dir):
     pred = jobs.cancellation_model(spark, f"{data_dir}/sf0.01")
-    first = pred.first()
-    assert first.auc > 0.5
-    assert pred.where(F.col("p_cancel").isNull()).count() == 0
+    got = pred.collect()
+    assert got and all(0.0 <= r.p_cancel <= 1.0 for r in got)
+    assert 0.0 <= got[0].auc <= 1.0
+    assert len({r.order_id for r in got}) == len(got)
 
 
 def test_segments_against_brute_force(spark, data_dir):

@@ -157,3 +157,16 @@ def test_segments_against_brute_force(spark, data_dir):
         assert got.recency_days == (ref - e["last"]).days
         assert {got.r_score, got.f_score, got.m_score} <= {1, 2, 3, 4}
         assert got.segment in {"champions", "loyal", "new", "at_risk", "hibernating"}
+
+
+def test_recommendations_are_unseen_and_complete(spark):
+    rows = [(u, i, 1.0) for u in range(30) for i in range(u % 7, u % 7 + 6)]
+    inter = spark.createDataFrame(rows, "user int, item int, weight double")
+    _, recs = A.als_recommendations(inter, k=3, rank=4)
+    got = recs.collect()
+    bought = {(u, i) for u, i, _ in rows}
+    assert not any((r.user, r.item) in bought for r in got)
+    per_user = {}
+    for r in got:
+        per_user.setdefault(r.user, []).append(r.rank)
+    assert all(sorted(v) == [1, 2, 3] for v in per_user.values()) and len(per_user) == 30

@@ -109,3 +109,19 @@ def test_sort_ranking_splits_a_hot_key(spark):
     assert [r.rn for r in nulls] == list(range(1, 3001))
     assert nulls[0].customer_id == "C2999"  # newest first
     assert out.where(F.col("order_id") == "7").first().rn == 1
+
+
+def test_added_columns_read_null_and_accept_appends(spark):
+    import uuid
+    from platewise.plans.warehouse import Warehouse
+    from platewise.session import storage_root
+    wh = Warehouse(spark, f"{storage_root(spark)}/platewise/test-evolve-{uuid.uuid4().hex[:8]}")
+    df = spark.createDataFrame(
+        [("1", "C1", "R1", d("2026-01-01"), D("1.00"), "PLACED", ts("2026-01-01 10:00:00"))],
+        S.ORDERS)
+    name = wh.catalog_table("raw", "orders", df)
+    spark.sql(f"ALTER TABLE {name} ADD COLUMNS (coupon_code string, delivery_fee decimal(10,2))")
+    spark.sql(f"INSERT INTO {name} VALUES ('2', 'C2', 'R1', DATE'2026-01-02', 2.00, 'PLACED', "
+              "TIMESTAMP_NTZ'2026-01-02 10:00:00', 'SAVE10', 3.50)")
+    got = {r.order_id: (r.coupon_code, r.delivery_fee) for r in spark.table(name).collect()}
+    assert got == {"1": (None, None), "2": ("SAVE10", D("3.50"))}

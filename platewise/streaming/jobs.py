@@ -39,6 +39,24 @@ def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
     return log.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "batch")
 
 
+def compact_log(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> None:
+    """Rewrite a change log as its newest row per key, tagged with the newest batch id.
+
+    Run between stream runs. Batches written later carry higher ids and still
+    win over the compacted rows. The new log is written next to the old one
+    and swapped in once complete.
+    """
+    log = read_batches(spark, path, schema)
+    top = log.agg(F.max("batch")).first()[0]
+    if top is None:
+        return
+    staged = f"{path}.compact"
+    latest_per_key(log, keys).withColumn("batch", F.lit(top).cast("long")).write \
+        .mode("overwrite").partitionBy("batch").parquet(staged)
+    fs.delete(spark, path)
+    fs.rename(spark, staged, path)
+
+
 # Landed order files ---------------------------------------------------------
 
 class LandedOrdersIngest:
@@ -125,6 +143,9 @@ class StagedOrdersUpsert:
     def result(self) -> DataFrame:
         return latest_per_key(read_batches(self.spark, self.path, S.ORDERS), ["order_id"])
 
+    def compact(self) -> None:
+        compact_log(self.spark, self.path, ["order_id"], S.ORDERS)
+
 
 # Exact repeated lines -----------------------------------------------------
 
@@ -177,10 +198,11 @@ class HourlyCounts:
         q.awaitTermination()
 
     def result(self) -> DataFrame:
-        log = read_batches(self.spark, self.path, HOURLY)
-        w = Window.partitionBy("window_start", "status").orderBy(F.col("batch").desc())
-        return log.withColumn("_r", F.row_number().over(w)).where("_r = 1") \
-            .drop("_r", "batch")
+        return latest_per_key(read_batches(self.spark, self.path, HOURLY),
+                              ["window_start", "status"])
+
+    def compact(self) -> None:
+        compact_log(self.spark, self.path, ["window_start", "status"], HOURLY)
 
 
 # Running units per restaurant with retraction -----------------------------

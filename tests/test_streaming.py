@@ -51,6 +51,7 @@ def test_latest_orders_stream_survives_restart(spark, scratch):
     _drop(spark, spark.createDataFrame(ORDERS[:2], S.ORDERS), folder, 1)
     job.run(_stream(spark, folder, S.ORDERS), ck)
     _drop(spark, spark.createDataFrame(ORDERS[4:] + ORDERS[2:3], S.ORDERS), folder, 2)
+    job.compact()
     job.run(_stream(spark, folder, S.ORDERS), ck)  # restart from saved progress
     job.run(_stream(spark, folder, S.ORDERS), ck)  # nothing new: no change
     assert bag(rows(job.result().select(*S.names(S.ORDERS)))) == \

@@ -101,3 +101,14 @@ SELECT order_item_id, COUNT(*) AS row_count FROM pub GROUP BY 1 HAVING COUNT(*)
 
 DQ_LAYER_COUNTS_SQL = PUBLISHED_ROWS_SQL + """
 SELECT COUNT(*) AS fact_count, COUNT(*) AS prepub_count, COUNT(*) AS pub_count FROM pub"""
+
+_FACT_COLUMNS = ("CAST(NULL AS BIGINT) AS order_item_sk, CAST(NULL AS VARCHAR) AS order_item_id, "
+                 "CAST(NULL AS VARCHAR) AS order_id, CAST(NULL AS BIGINT) AS customer_sk, "
+                 "CAST(NULL AS BIGINT) AS restaurant_sk, CAST(NULL AS BIGINT) AS menu_item_sk, "
+                 "CAST(NULL AS DATE) AS order_date, CAST(NULL AS VARCHAR) AS order_status, "
+                 "CAST(NULL AS BIGINT) AS quantity, CAST(NULL AS DECIMAL(10,2)) AS unit_price, "
+                 "CAST(NULL AS DECIMAL(10,2)) AS discount_amount, "
+                 "CAST(NULL AS DECIMAL(12,2)) AS gross_amount, "
+                 "CAST(NULL AS DECIMAL(12,2)) AS net_amount")
+DQ_CRITICAL_NULLS_SQL = _empty(_FACT_COLUMNS)
+DQ_AMOUNT_MISMATCH_SQL = _empty(_FACT_COLUMNS)

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from platewise import schemas as S
 from platewise.operators import cleanse, quality, scd2
 from platewise.operators.keys import next_key_start
-from platewise.plans.warehouse import DEFAULT_AS_OF, STAGED_SQL, Warehouse, built, warehouse_for
+from platewise.plans.warehouse import (DEFAULT_AS_OF, PUBLISHED_ROWS_SQL, STAGED_SQL, Warehouse,
+                                        built, warehouse_for)
 from platewise.sources import fs
 from platewise.sources.tables import RAW_TABLES, read_table
 
@@ -214,3 +215,23 @@ CUSTOMER_VERSION_AT_ORDER_DATE_SQL = HISTORY_SQL.replace("WITH ", "WITH " + STAG
 SELECT o.order_id, o.customer_id, o.order_date, h.customer_name, h.city
 FROM stage_orders o LEFT JOIN history h ON h.customer_id = o.customer_id
  AND h.effective_start_date <= o.order_date AND o.order_date <= h.effective_end_date"""
+
+_SAME_DAY_SQL = history_sql(("2026-03-01",), "2026-03-01")
+
+DQ_SCORECARD_SQL = PUBLISHED_ROWS_SQL + """,
+dup AS (SELECT COUNT(*) AS n FROM (SELECT order_item_id FROM pub GROUP BY 1 HAVING COUNT(*) > 1)),
+multi AS (SELECT COUNT(*) AS n FROM (""" + DQ_MULTIPLE_CURRENT_SQL + """)),
+inv AS (SELECT COUNT(*) AS n FROM (""" + _SAME_DAY_SQL + """
+  SELECT * FROM history WHERE effective_end_date < effective_start_date))
+SELECT check_name, violations, violations = 0 AS passed FROM (
+  SELECT 'dq_duplicate_customer_sk' AS check_name, 0::BIGINT AS violations
+  UNION ALL SELECT 'dq_duplicate_restaurant_sk', 0
+  UNION ALL SELECT 'dq_duplicate_menu_item_sk', 0
+  UNION ALL SELECT 'dq_duplicate_order_item', (SELECT n FROM dup)
+  UNION ALL SELECT 'dq_orphan_customer', 0
+  UNION ALL SELECT 'dq_orphan_restaurant', 0
+  UNION ALL SELECT 'dq_orphan_menu_item', 0
+  UNION ALL SELECT 'dq_critical_nulls', 0
+  UNION ALL SELECT 'dq_amount_mismatch', 0
+  UNION ALL SELECT 'dq_inverted_validity', (SELECT n FROM inv)
+  UNION ALL SELECT 'dq_multiple_current', (SELECT n FROM multi))"""

@@ -162,15 +162,21 @@ def dedup_lines(stream: DataFrame, out: str, checkpoint: str) -> None:
 
 # Hourly version counts ----------------------------------------------------
 
-def hourly_status_counts(stream: DataFrame, lateness: str = "21 days") -> DataFrame:
+def hourly_status_counts(stream: DataFrame, lateness: str | None = None) -> DataFrame:
     """Versions per hour window and status; repeats count once; late rows are kept.
 
-    The watermark lets the state store forget windows and seen rows older than
-    ``lateness`` behind the newest event.
+    Without ``lateness`` every row counts however late it arrives: the state
+    store keeps each distinct version seen, which exact counts need when
+    arrival order is unrelated to event time. With ``lateness`` (for feeds
+    that arrive roughly in time order) a watermark lets the state store
+    forget windows and rows older than that behind the newest event, and
+    rows later than that are dropped.
     """
     ts = F.col("last_updated_timestamp").cast("timestamp").alias("ts")
     events = stream.where(F.col("last_updated_timestamp").isNotNull()) \
-        .select(*stream.columns, ts).withWatermark("ts", lateness)
+        .select(*stream.columns, ts)
+    if lateness:
+        events = events.withWatermark("ts", lateness)
     distinct = events.dropDuplicates([*stream.columns, "ts"])
     counts = distinct.groupBy(F.window("ts", "1 hour"), "status").agg(
         F.count(F.lit(1)).alias("versions"))
@@ -184,15 +190,16 @@ HOURLY = S.ddl("window_start timestamp_ntz, window_end timestamp_ntz, status str
 
 
 class HourlyCounts:
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str, lateness: str | None = None):
         self.spark = spark
+        self.lateness = lateness
         self.path = f"{base}/quality/hourly_status_changes"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, self.path, batch_id)
 
     def run(self, stream: DataFrame, checkpoint: str) -> None:
-        q = (hourly_status_counts(stream).writeStream.outputMode("update")
+        q = (hourly_status_counts(stream, self.lateness).writeStream.outputMode("update")
              .foreachBatch(self.process).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
         q.awaitTermination()
@@ -297,3 +304,14 @@ class LiveRestaurantUnits:
                 .agg(F.sum("quantity").alias("total_quantity_ordered"))
                 .where(F.col("total_quantity_ordered") > 0))
 
+
+
+# Reference SQL (DuckDB) for what the streams hold once the whole feed is read.
+DISTINCT_ORDER_LINES_SQL = "SELECT DISTINCT * FROM raw_order_items"
+
+HOURLY_STATUS_COUNTS_SQL = """
+SELECT date_trunc('hour', last_updated_timestamp) AS window_start,
+       date_trunc('hour', last_updated_timestamp) + INTERVAL 1 HOUR AS window_end,
+       status, COUNT(*) AS versions
+FROM (SELECT DISTINCT * FROM raw_orders WHERE last_updated_timestamp IS NOT NULL)
+GROUP BY 1, 2, 3"""

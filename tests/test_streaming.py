@@ -143,3 +143,13 @@ def test_upsert_rewrites_only_touched_months(spark):
     every = spark.createDataFrame(ORDERS, S.ORDERS).unionByName(feb)
     assert out == bag(rows(cleanse.stage_orders(every))) == again
     assert {f for f in os.listdir(f"{path}/order_month=2026-02-01")} == before
+
+
+def test_hourly_counts_with_a_watermark_drop_rows_later_than_it(spark, scratch):
+    folder, base = f"{scratch}/hourly-wm", _base(spark)
+    job = J.HourlyCounts(spark, base, lateness="1 day")
+    _drop(spark, spark.createDataFrame(ORDERS[3:4], S.ORDERS), folder, 0)  # 2026-01-21
+    _drop(spark, spark.createDataFrame(ORDERS[:1], S.ORDERS), folder, 1)   # 20 days older
+    job.run(_stream(spark, folder, S.ORDERS), f"{base}/ck")
+    got = {(r.window_start, r.status) for r in job.result().collect()}
+    assert got == {(ts("2026-01-21 09:00:00"), "CANCELLED")}

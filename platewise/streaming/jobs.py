@@ -169,8 +169,8 @@ def hourly_status_counts(stream: DataFrame, lateness: str | None = None) -> Data
     store keeps each distinct version seen, which exact counts need when
     arrival order is unrelated to event time. With ``lateness`` (for feeds
     that arrive roughly in time order) a watermark lets the state store
-    forget windows and rows older than that behind the newest event, and
-    rows later than that are dropped.
+    forget windows and rows older than that behind the newest event; rows
+    within it are always counted, later rows may be dropped.
     """
     ts = F.col("last_updated_timestamp").cast("timestamp").alias("ts")
     events = stream.where(F.col("last_updated_timestamp").isNotNull()) \

@@ -145,11 +145,15 @@ def test_upsert_rewrites_only_touched_months(spark):
     assert {f for f in os.listdir(f"{path}/order_month=2026-02-01")} == before
 
 
-def test_hourly_counts_with_a_watermark_drop_rows_later_than_it(spark, scratch):
+def test_hourly_counts_with_a_watermark_keep_rows_within_it(spark, scratch):
     folder, base = f"{scratch}/hourly-wm", _base(spark)
     job = J.HourlyCounts(spark, base, lateness="1 day")
     _drop(spark, spark.createDataFrame(ORDERS[3:4], S.ORDERS), folder, 0)  # 2026-01-21
     _drop(spark, spark.createDataFrame(ORDERS[:1], S.ORDERS), folder, 1)   # 20 days older
     job.run(_stream(spark, folder, S.ORDERS), f"{base}/ck")
-    got = {(r.window_start, r.status) for r in job.result().collect()}
-    assert got == {(ts("2026-01-21 09:00:00"), "CANCELLED")}
+    got = {(r.window_start, r.status): r.versions for r in job.result().collect()}
+    assert got[(ts("2026-01-21 09:00:00"), "CANCELLED")] == 1
+    # The row 20 days behind the newest event may or may not be counted, never twice.
+    assert set(got) <= {(ts("2026-01-21 09:00:00"), "CANCELLED"),
+                        (ts("2026-01-01 10:00:00"), "PLACED")}
+    assert all(v == 1 for v in got.values())

@@ -191,14 +191,20 @@ def typed_append(spark: SparkSession, inputs: str) -> DataFrame:
 
 def daily_refresh(spark: SparkSession, inputs: str,
                   as_of: dt.date | str = REFRESH_AS_OF) -> DataFrame:
-    """Load landed files, merge them into staging and republish; reruns add nothing."""
+    """Load landed files, upsert staged orders, rebuild and republish.
+
+    Landed files are loaded once; their order versions are merged into the
+    stored staged orders (only touched months are rewritten); the other feeds
+    are staged from the raw tables plus their landed rows; dimensions, fact
+    and published table are rebuilt. A rerun on the same day adds nothing.
+    """
     wh = warehouse_for(spark, inputs, "daily", as_of, tables=LANDING_TABLES)
     if not wh.marked("BUILT"):
-        build(wh, combined_raw(spark, inputs), as_of)
+        staged = upsert_stage_orders(spark, inputs)
+        build(wh, combined_raw(spark, inputs), as_of, staged_orders=staged)
     return open_built(wh)["pub_order_item"].select(*S.names(S.PUB_ORDER_ITEM))
 
 
-
 def _with_landed(sql_body: str) -> str:
     """Rewrite reference SQL over raw feeds to read each feed plus its landed good rows."""
     ctes = []

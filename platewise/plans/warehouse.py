@@ -158,7 +158,8 @@ def _together(jobs: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         return {name: f.result() for name, f in futures.items()}
 
 
-def build(wh: Warehouse, raw: dict[str, DataFrame], as_of: dt.date | str) -> Built:
+def build(wh: Warehouse, raw: dict[str, DataFrame], as_of: dt.date | str,
+          staged_orders: DataFrame | None = None) -> Built:
     """Run the whole batch build and store every layer.
 
     Order: stage the five feeds (orders validated, then the newest valid
@@ -169,12 +170,18 @@ def build(wh: Warehouse, raw: dict[str, DataFrame], as_of: dt.date | str) -> Bui
     pre-publication copy and the published wide table. Steps that do not
     depend on each other run as concurrent jobs. Each stored table is read
     back, so later steps never recompute earlier ones and surrogate keys are
-    fixed once written.
+    fixed once written. ``staged_orders`` replaces order staging when the
+    staged orders are maintained by upserts.
     """
     t: dict[str, DataFrame] = {}
+    stagers = dict(cleanse.STAGERS)
+    if staged_orders is not None:
+        # Stored with the build, so its layers stay a consistent snapshot.
+        stagers.pop("orders")
+        t["stage_orders"] = wh.write(staged_orders, "stage", "orders")
     t.update(_together({
         f"stage_{feed}": (lambda f=feed, g=stager: wh.write(g(spread(raw[f])), "stage", f))
-        for feed, stager in cleanse.STAGERS.items()}))
+        for feed, stager in stagers.items()}))
     t.update(_together({
         "dim_customer": lambda: wh.write(model.dim_customer(t["stage_customers"], as_of),
                                          "dm", "dim_customer"),

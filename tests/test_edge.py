@@ -32,8 +32,10 @@ def _star(spark, feeds, orders_stage=None):
     st = {f: fn(feeds[f]) for f, fn in cleanse.STAGERS.items()}
     if orders_stage is not None:
         st["orders"] = orders_stage
-    # Collected and rebuilt so surrogate keys are fixed, as stored tables are.
-    fix = lambda df, schema: spark.createDataFrame(df.collect(), schema)
+    def fix(df, schema):
+        """Collected and rebuilt so surrogate keys are fixed, as stored tables are."""
+        return spark.createDataFrame(df.collect(), schema)
+
     dc = fix(model.dim_customer(st["customers"], "2026-01-01"), S.DIM_CUSTOMER)
     dr = fix(model.dim_restaurant(st["restaurants"]), S.DIM_RESTAURANT)
     dm = fix(model.dim_menu_item(st["menu_items"], dr), S.DIM_MENU_ITEM)

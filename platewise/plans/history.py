@@ -235,3 +235,20 @@ SELECT check_name, violations, violations = 0 AS passed FROM (
   UNION ALL SELECT 'dq_amount_mismatch', 0
   UNION ALL SELECT 'dq_inverted_validity', (SELECT n FROM inv)
   UNION ALL SELECT 'dq_multiple_current', (SELECT n FROM multi))"""
+
+SCD2_TARGETED_CHANGE_WITHOUT_KEYS_SQL = "WITH " + STAGED_SQL + """
+SELECT customer_id, customer_name, city, DATE '2026-01-01' AS effective_start_date,
+       DATE '9999-12-31' AS effective_end_date, TRUE AS is_current
+FROM stage_customers WHERE NOT customer_id LIKE '%00'
+UNION ALL
+SELECT customer_id, customer_name, city, DATE '2026-01-01', DATE '2026-01-31', FALSE
+FROM stage_customers WHERE customer_id LIKE '%00'
+UNION ALL
+SELECT customer_id, customer_name, 'Harborview', DATE '2026-02-01', DATE '9999-12-31', TRUE
+FROM stage_customers WHERE customer_id LIKE '%00'"""
+
+SCD2_EXPIRE_FIRST_SNAPSHOT_WITHOUT_KEYS_SQL = history_sql(SNAPSHOT_DATES[:1]) + """
+SELECT customer_id, customer_name, city, s AS effective_start_date,
+       CAST(CASE WHEN closing THEN DATE '2026-02-28' ELSE DATE '9999-12-31' END AS DATE)
+         AS effective_end_date, NOT closing AS is_current
+FROM x1"""

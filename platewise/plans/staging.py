@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from platewise import schemas as S
 from platewise.operators import cleanse, model, quality
 from platewise.operators.keys import assign_keys
-from platewise.plans.warehouse import DEFAULT_AS_OF, STAGED_SQL, built, warehouse_for
+from platewise.plans.warehouse import (DEFAULT_AS_OF, PUBLISHED_ROWS_SQL, STAGED_SQL, built,
+                                        warehouse_for)
 from platewise.sources.tables import conform, read_raw, read_table
 
 
@@ -332,3 +333,16 @@ LINE_AMOUNTS_SQL = "WITH " + STAGED_SQL + """
 SELECT *, CAST(quantity * unit_price AS DECIMAL(12,2)) AS gross_amount,
        CAST(quantity * unit_price - discount_amount AS DECIMAL(12,2)) AS net_amount
 FROM stage_order_items"""
+
+# Keyless statements of the keyed outputs: the same rows without surrogate keys.
+DIM_CUSTOMER_INITIAL_WITHOUT_KEYS_SQL = "WITH " + STAGED_SQL + """
+SELECT customer_id, customer_name, city, DATE '2026-01-01' AS effective_start_date,
+       DATE '9999-12-31' AS effective_end_date, TRUE AS is_current FROM stage_customers"""
+DIM_RESTAURANT_WITHOUT_KEYS_SQL = "WITH " + STAGED_SQL + "SELECT * FROM stage_restaurants"
+DIM_MENU_ITEM_WITHOUT_KEYS_SQL = "WITH " + STAGED_SQL + """
+SELECT m.menu_item_id, m.menu_item_name, m.cuisine, m.price
+FROM stage_menu_items m JOIN stage_restaurants r USING (restaurant_id)"""
+SURROGATE_KEYS_WITHOUT_KEYS_SQL = "WITH " + STAGED_SQL + "SELECT * FROM stage_order_items"
+FACT_ORDER_ITEM_WITHOUT_KEYS_SQL = PUBLISHED_ROWS_SQL + """
+SELECT order_item_id, order_id, order_date, order_status, quantity, unit_price,
+       discount_amount, gross_amount, net_amount FROM pub"""

@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import bag, duck, rows
-from platewise.plans import checks, history, landing, reporting, staging, warehouse
+from platewise.plans import analytics, checks, history, landing, reporting, staging, warehouse
 from platewise.sources import landed
 
 RAW = ["raw_customers", "raw_restaurants", "raw_menu_items", "raw_orders", "raw_order_items",
@@ -61,6 +61,15 @@ CASES = [
     (checks.dq_duplicate_order_item, checks.DQ_DUPLICATE_ORDER_ITEM_SQL),
     (checks.dq_layer_counts, checks.DQ_LAYER_COUNTS_SQL),
     (checks.dq_orphan_customer, checks.DQ_ORPHAN_CUSTOMER_SQL),
+    (checks.dq_orphan_restaurant, checks.DQ_ORPHAN_RESTAURANT_SQL),
+    (checks.dq_orphan_menu_item, checks.DQ_ORPHAN_MENU_ITEM_SQL),
+    (checks.dq_duplicate_restaurant_sk, checks.DQ_DUPLICATE_RESTAURANT_SK_SQL),
+    (checks.dq_duplicate_menu_item_sk, checks.DQ_DUPLICATE_MENU_ITEM_SK_SQL),
+    (history.dq_duplicate_customer_sk, checks.DQ_DUPLICATE_CUSTOMER_SK_SQL),
+    (checks.dq_critical_nulls, checks.DQ_CRITICAL_NULLS_SQL),
+    (checks.dq_amount_mismatch, checks.DQ_AMOUNT_MISMATCH_SQL),
+    (checks.dq_scorecard, history.DQ_SCORECARD_SQL),
+    (analytics.publish_by_month, analytics.PUBLISH_BY_MONTH_SQL),
 ]
 
 
@@ -101,3 +110,28 @@ def test_same_day_merge_inverts_closed_versions(spark, small):
         "SELECT * FROM history WHERE effective_end_date < effective_start_date"
     assert bag(rows(got)) == bag(duck(small, RAW).sql(sql).fetchall())
     assert got.count() > 0
+
+
+KEYED = [
+    (staging.dim_customer_initial, staging.DIM_CUSTOMER_INITIAL_WITHOUT_KEYS_SQL,
+     ["customer_sk"]),
+    (staging.dim_restaurant, staging.DIM_RESTAURANT_WITHOUT_KEYS_SQL, ["restaurant_sk"]),
+    (staging.dim_menu_item, staging.DIM_MENU_ITEM_WITHOUT_KEYS_SQL,
+     ["menu_item_sk", "restaurant_sk"]),
+    (staging.surrogate_keys, staging.SURROGATE_KEYS_WITHOUT_KEYS_SQL, ["order_item_sk"]),
+    (staging.fact_order_item, staging.FACT_ORDER_ITEM_WITHOUT_KEYS_SQL,
+     ["order_item_sk", "customer_sk", "restaurant_sk", "menu_item_sk"]),
+    (history.scd2_targeted_change, history.SCD2_TARGETED_CHANGE_WITHOUT_KEYS_SQL,
+     ["customer_sk"]),
+    (history.scd2_expire_first_snapshot, history.SCD2_EXPIRE_FIRST_SNAPSHOT_WITHOUT_KEYS_SQL,
+     ["customer_sk"]),
+]
+
+
+@pytest.mark.parametrize("job,sql,keys", KEYED, ids=[k[0].__name__ for k in KEYED])
+def test_keyed_outputs(spark, small, job, sql, keys):
+    df = job(spark, small)
+    own = keys[0]
+    assert df.select(own).distinct().count() == df.count()
+    assert df.where(df[own].isNull()).count() == 0
+    assert bag(rows(df.drop(*keys))) == bag(duck(small, RAW).sql(sql).fetchall())

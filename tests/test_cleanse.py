@@ -125,3 +125,10 @@ def test_added_columns_read_null_and_accept_appends(spark):
               "TIMESTAMP_NTZ'2026-01-02 10:00:00', 'SAVE10', 3.50)")
     got = {r.order_id: (r.coupon_code, r.delivery_fee) for r in spark.table(name).collect()}
     assert got == {"1": (None, None), "2": ("SAVE10", D("3.50"))}
+
+
+def test_command_line_runs_a_report(spark, data_dir, scratch):
+    from platewise.__main__ import main
+    out = f"{scratch}/revenue"
+    main(["report", "restaurant_revenue", f"{data_dir}/sf0.001", "--out", out])
+    assert spark.read.parquet(out).count() > 0

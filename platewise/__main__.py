@@ -1,6 +1,7 @@
 """Command line: run a warehouse job on Spark.
 
-    spark-submit --conf spark.checkpoint.dir=<shared folder> -m platewise build <inputs>
+    spark-submit --py-files platewise.zip --conf spark.checkpoint.dir=<shared folder> \
+        platewise/__main__.py build <inputs>
     python -m platewise report restaurant_revenue <inputs> --out <folder>
 
 Commands: ``build`` (all layers), ``refresh`` (landed files, upsert, rebuild),

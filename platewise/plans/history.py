@@ -1,10 +1,12 @@
 """Customer history jobs: snapshot merges, targeted changes, point-in-time lookups.
 
 ``customer_history`` merges each staged snapshot, in date order, into the
-customer dimension and stores the whole dimension after every snapshot under
-``dm/dim_customer_history/snapshot_date=<D>``. A restart finds the stored
-snapshots and resumes at the first unmerged one; each stored version is one
-write, so closing and inserting for a snapshot land together or not at all.
+customer dimension. A merge reads only the current rows and stores one step
+under ``dm/dim_customer_steps/snapshot_date=<D>``: the rows it closed and the
+current rows after it. Closed history is never rewritten. The dimension is
+every closed row of completed steps plus the current rows of the last one.
+A step counts once its ``_merged_<D>`` marker exists, so closing and inserting
+for a snapshot land together; a restart resumes at the first unmarked date.
 """
 
 from __future__ import annotations
@@ -42,24 +44,58 @@ def _history_store(spark: SparkSession, inputs: str) -> Warehouse:
                          tables=tuple(RAW_TABLES) + ("customer_snapshots",))
 
 
-def _version_path(wh: Warehouse, day: dt.date) -> str:
-    return f"{wh.path('dm', 'dim_customer_history')}/snapshot_date={day}"
+def _steps(wh: Warehouse) -> str:
+    return wh.path("dm", "dim_customer_steps")
+
+
+def _merged(spark: SparkSession, wh: Warehouse, day: dt.date) -> bool:
+    return fs.exists(spark, f"{_steps(wh)}/_merged_{day}")
+
+
+STEP_SCHEMA = S.with_field(S.DIM_CUSTOMER, "snapshot_date", "date")
+
+
+def _step_rows(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    return spark.read.schema(STEP_SCHEMA).parquet(_steps(wh))
+
+
+def current_after(spark: SparkSession, wh: Warehouse, initial: DataFrame,
+                  day: dt.date | None) -> DataFrame:
+    """Current rows after the merge of ``day`` (the initial ones when ``day`` is None)."""
+    if day is None:
+        return initial.where(F.col("is_current")).select(*S.names(S.DIM_CUSTOMER))
+    steps = _step_rows(spark, wh)
+    return steps.where((F.col("snapshot_date") == F.lit(day)) & F.col("is_current")) \
+        .select(*S.names(S.DIM_CUSTOMER))
 
 
 def merge_snapshots(spark: SparkSession, wh: Warehouse, initial: DataFrame,
                     snapshots: DataFrame) -> DataFrame:
-    """Merge every snapshot once, in date order, resuming after stored ones."""
-    dim = initial
+    """Merge every snapshot once, in date order, resuming after completed steps."""
+    last = None
     for day in snapshot_dates(snapshots):
-        path = _version_path(wh, day)
-        if fs.exists(spark, f"{path}/_SUCCESS"):
-            dim = spark.read.parquet(path)
+        if _merged(spark, wh, day):
+            last = day
             continue
-        staged = staged_snapshot(snapshots, day)
-        nxt = scd2.scd2_merge(dim, staged, KEY, TRACKED, day, SK, next_key_start(dim, SK))
-        nxt.select(*S.names(S.DIM_CUSTOMER)).write.mode("overwrite").parquet(path)
-        dim = spark.read.parquet(path)
-    return dim.select(*S.names(S.DIM_CUSTOMER))
+        cur = current_after(spark, wh, initial, last)
+        # Keys only grow, so the newest step (or the initial load) holds the largest.
+        top = _step_rows(spark, wh).where(F.col("snapshot_date") == F.lit(last)) \
+            if last is not None else initial
+        step = scd2.scd2_merge(cur, staged_snapshot(snapshots, day), KEY, TRACKED, day, SK,
+                               next_key_start(top, SK))
+        (step.withColumn("snapshot_date", F.lit(day)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date")
+         .parquet(_steps(wh)))
+        fs.touch(spark, f"{_steps(wh)}/_merged_{day}")
+        last = day
+    if last is None:
+        return initial.select(*S.names(S.DIM_CUSTOMER))
+    closed_before = initial.where(~F.coalesce(F.col("is_current"), F.lit(False)))
+    closed = _step_rows(spark, wh).where((F.col("snapshot_date") <= F.lit(last))
+                                         & ~F.col("is_current"))
+    return (closed_before.select(*S.names(S.DIM_CUSTOMER))
+            .unionByName(closed.select(*S.names(S.DIM_CUSTOMER)))
+            .unionByName(current_after(spark, wh, initial, last)))
 
 
 def customer_history(spark: SparkSession, inputs: str) -> DataFrame:
@@ -80,12 +116,13 @@ def snapshot_change_summary(spark: SparkSession, inputs: str) -> DataFrame:
     customer_history(spark, inputs)
     snaps = read_table(spark, inputs, "customer_snapshots", S.CUSTOMER_SNAPSHOTS)
     before = built(spark, inputs, DEFAULT_AS_OF)["dim_customer"]
-    parts = []
+    parts, last = [], None
     for day in snapshot_dates(snaps):
-        kinds = scd2.classify_snapshot(before, staged_snapshot(snaps, day), KEY, TRACKED)
+        cur = current_after(spark, wh, before, last)
+        kinds = scd2.classify_snapshot(cur, staged_snapshot(snaps, day), KEY, TRACKED)
         parts.append(kinds.groupBy("change_kind").agg(F.count(F.lit(1)).alias("staged_rows"))
                      .select(F.lit(day).alias("snapshot_date"), "change_kind", "staged_rows"))
-        before = spark.read.parquet(_version_path(wh, day))
+        last = day
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -88,3 +88,30 @@ def test_keys_are_distinct_and_above_start(spark):
     nxt = next_key_start(keyed, "k")
     more = assign_keys(df, "k", nxt).collect()
     assert not set(got) & {r.k for r in more}
+
+
+def test_snapshot_merges_resume_and_never_rewrite_closed_steps(spark, data_dir):
+    import os
+    import uuid
+
+    from helpers import bag, rows
+    from platewise.plans import history
+    from platewise.plans.warehouse import Warehouse, built
+    from platewise.session import storage_root
+    from platewise.sources.tables import read_table
+
+    small = f"{data_dir}/sf0.001"
+    initial = built(spark, small)["dim_customer"]
+    snaps = read_table(spark, small, "customer_snapshots", S.CUSTOMER_SNAPSHOTS)
+    days = history.snapshot_dates(snaps)
+    base = f"{storage_root(spark)}/platewise/test-steps-{uuid.uuid4().hex[:8]}"
+    one = history.merge_snapshots(spark, Warehouse(spark, base + "a"), initial, snaps)
+    wh = Warehouse(spark, base + "b")
+    history.merge_snapshots(spark, wh, initial, snaps.where(F.col("snapshot_date") <= days[1]))
+    first = f"{wh.path('dm', 'dim_customer_steps')}/snapshot_date={days[0]}"
+    local = first[len("file:"):] if first.startswith("file:") else first
+    before = sorted(os.listdir(local))
+    resumed = history.merge_snapshots(spark, wh, initial, snaps)
+    assert sorted(os.listdir(local)) == before
+    assert bag(rows(resumed.drop("customer_sk"))) == bag(rows(one.drop("customer_sk")))
+    assert resumed.select("customer_sk").distinct().count() == resumed.count()

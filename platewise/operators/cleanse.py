@@ -59,6 +59,24 @@ def rank_versions_by_sort(df: DataFrame, keys: list[str] = ORDER_KEY,
     return out.select(*df.columns, (F.col("_g") - F.col("_g0") + 1).cast("int").alias(name))
 
 
+def consecutive_pairs(df: DataFrame, keys: list[str], order: list[Column], value: str,
+                      before: str, after: str) -> DataFrame:
+    """``value`` of each row and of the row just before it within its key.
+
+    Rows are range-sorted by (key, order) and numbered globally with
+    ``dense_index``; a row's predecessor is the row with the same key and the
+    previous number. The join is on (key, number), which is unique, so a key
+    holding most of the rows is still spread over many tasks.
+    """
+    sort = [F.col(k).asc_nulls_first() for k in keys] + order
+    indexed = dense_index(df.orderBy(*sort), "_g").select(*keys, value, "_g")
+    prev = indexed.select(*[F.col(k).alias(f"_p_{k}") for k in keys],
+                          F.col(value).alias(before), (F.col("_g") + 1).alias("_pg"))
+    cond = [indexed[k].eqNullSafe(prev[f"_p_{k}"]) for k in keys] + \
+        [indexed["_g"] == prev["_pg"]]
+    return indexed.join(prev, cond).select(*keys, before, F.col(value).alias(after))
+
+
 def keep_latest(df: DataFrame, keys: list[str] = ORDER_KEY, version: str = ORDER_VERSION,
                 ties: list[str] = ORDER_TIES) -> DataFrame:
     """The newest row per key, without validation.

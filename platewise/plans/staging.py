@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise import schemas as S
@@ -149,14 +149,16 @@ def _distinct_versions(spark: SparkSession, inputs: str) -> DataFrame:
 
 
 def order_status_transitions(spark: SparkSession, inputs: str) -> DataFrame:
-    """Status pairs of consecutive distinct versions of each order, counted."""
+    """Status pairs of consecutive distinct versions of each order, counted.
+
+    Consecutive versions are paired by a global sort and a join on (order,
+    position), not a per-order window, so one hot order never fills a task.
+    """
     v = _distinct_versions(spark, inputs)
     order = [F.col("last_updated_timestamp").asc()] + \
         [F.col(c).asc_nulls_last() for c in cleanse.ORDER_TIES]
-    w = Window.partitionBy("order_id").orderBy(*order)
-    pairs = v.select(F.lag("status").over(w).alias("from_status"),
-                     F.col("status").alias("to_status"),
-                     F.row_number().over(w).alias("_i")).where(F.col("_i") > 1)
+    pairs = cleanse.consecutive_pairs(v, ["order_id"], order, "status", "from_status",
+                                      "to_status")
     return pairs.groupBy("from_status", "to_status").agg(
         F.count(F.lit(1)).alias("transitions"))
 

@@ -132,3 +132,17 @@ def test_command_line_runs_a_report(spark, data_dir, scratch):
     out = f"{scratch}/revenue"
     main(["report", "restaurant_revenue", f"{data_dir}/sf0.001", "--out", out])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_consecutive_pairs_within_a_hot_key(spark):
+    import datetime as dt
+    t0 = ts("2026-01-01 00:00:00")
+    # Made-up versions: one order holds almost all rows, statuses alternate.
+    data = [("7", "C1", "R1", d("2026-01-01"), D("1.00"), "AB"[i % 2],
+             t0 + dt.timedelta(seconds=i)) for i in range(2001)]
+    data += [("8", "C1", "R1", d("2026-01-01"), D("1.00"), "A", t0)]
+    df = spark.createDataFrame(data, S.ORDERS).repartition(5)
+    pairs = cleanse.consecutive_pairs(df, ["order_id"], [F.col("last_updated_timestamp")],
+                                      "status", "from_status", "to_status")
+    got = sorted((r.from_status, r.to_status) for r in pairs.collect())
+    assert got == sorted([("A", "B")] * 1000 + [("B", "A")] * 1000)

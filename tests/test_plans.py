@@ -11,6 +11,7 @@ JOBS = [warehouse.build_warehouse, reporting.item_pairs, reporting.top_customers
         reporting.cancellation_rate, reporting.restaurant_scorecard,
         reporting.top_customers_per_month, reporting.rolling_7day_restaurant_revenue,
         reporting.layer_loss_report, staging.latest_orders, staging.rank_order_versions,
+        staging.order_status_transitions,
         checks.dq_orphan_customer, checks.dq_layer_counts,
         analytics.approx_heavy_hitter_items, analytics.approx_order_value_quantiles]
 

@@ -10,4 +10,4 @@ wire them together and store each layer as Parquet under the cluster's shared
 checkpoint folder.
 """
 
-__version__ = "0.2.2"
+__version__ = "0.2.3"

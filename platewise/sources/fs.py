@@ -30,16 +30,18 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def signature(spark: SparkSession, path: str) -> str:
-    """Sizes and modification times of the files under ``path``, as one string."""
+    """A cheap fingerprint of a table: bytes, file count and modification time.
+
+    One content-summary call (a single metadata request on HDFS) instead of
+    listing every file; adding, removing or replacing files changes the
+    folder's modification time, the file count or the size.
+    """
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return "missing"
-    it = fs.listFiles(p, True)
-    parts = []
-    while it.hasNext():
-        s = it.next()
-        parts.append(f"{s.getPath().getName()}:{s.getLen()}:{s.getModificationTime()}")
-    return ";".join(sorted(parts))
+    summary = fs.getContentSummary(p)
+    status = fs.getFileStatus(p)
+    return f"{summary.getLength()}:{summary.getFileCount()}:{status.getModificationTime()}"
 
 
 def touch(spark: SparkSession, path: str) -> None:

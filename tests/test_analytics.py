@@ -1,5 +1,6 @@
 """Analytics: bounds against exact answers, brute-force checks, held-out quality."""
 
+import collections
 import datetime as dt
 import itertools
 import math
@@ -170,3 +171,19 @@ def test_recommendations_are_unseen_and_complete(spark):
     for r in got:
         per_user.setdefault(r.user, []).append(r.rank)
     assert all(sorted(v) == [1, 2, 3] for v in per_user.values()) and len(per_user) == 30
+
+
+def test_publishing_a_subset_of_months_keeps_the_others(spark, data_dir, scratch):
+    from helpers import bag, rows
+    from platewise.plans.analytics import publish_months
+    pub = published(spark, f"{data_dir}/sf0.001")
+    path = f"{scratch}/by_month"
+    full = bag(rows(publish_months(pub, path)))
+    march = pub.where(F.month("order_date") == 3)
+    kept_march = march.where(F.col("quantity") > 1)  # a rerun of March with fewer rows
+    after = bag(rows(publish_months(kept_march, path)))
+    others = collections.Counter({r: n for r, n in full.items() if r[-1][1][5:7] != "03"})
+    march_rows = bag(rows(publish_months(kept_march, path).where(
+        F.month("order_month") == 3)))
+    assert after == others + march_rows
+    assert sum(march_rows.values()) == kept_march.count() < march.count()

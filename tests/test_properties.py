@@ -35,3 +35,32 @@ def test_reports_agree_on_live_units(spark, data_dir):
             for r in reporting.most_ordered_restaurants(spark, sf).collect())
     c = sum(r.total_items_sold for r in reporting.restaurant_revenue(spark, sf).collect())
     assert a == b == c
+
+
+line = st.tuples(st.sampled_from(["o1", "o2", "o3"]), st.sampled_from(["M1", "M10", "M2", "M3"]),
+                 st.sampled_from(["CANCELLED", "DELIVERED", "cancelled"]))
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(line, min_size=0, max_size=14))
+def test_item_pairs_equal_naive_enumeration(spark, lines):
+    import collections
+
+    from platewise.operators import reports as R
+
+    # Made-up lines; M1 and M10 share a name so that names merge.
+    names = {"M1": "one", "M10": "one", "M2": "two", "M3": "three"}
+    status = {}
+    rows_ = []
+    for i, (o, m, s) in enumerate(lines):
+        s = status.setdefault(o, s)  # one status per order
+        rows_.append((f"l{i}", o, d("2026-01-01"), s, "C", "c", "R", "r", m, names[m], "X", 1,
+                      D("1.00"), D("0.00"), D("1.00"), D("1.00")))
+    df = spark.createDataFrame(rows_, S.PUB_ORDER_ITEM)
+    exp = collections.Counter()
+    for a in rows_:
+        for b in rows_:
+            if a[1] == b[1] and a[3] != "CANCELLED" and a[8] < b[8]:
+                exp[(a[9], b[9])] += 1
+    got = {(r.item_1, r.item_2): r.times_ordered_together for r in R.item_pairs(df).collect()}
+    assert got == dict(exp)

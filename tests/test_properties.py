@@ -64,3 +64,22 @@ def test_item_pairs_equal_naive_enumeration(spark, lines):
                 exp[(a[9], b[9])] += 1
     got = {(r.item_1, r.item_2): r.times_ordered_together for r in R.item_pairs(df).collect()}
     assert got == dict(exp)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.sampled_from(["1", "2", None]), st.integers(0, 50),
+                          st.sampled_from(["A", "B", None])), min_size=0, max_size=30),
+       st.integers(1, 4))
+def test_consecutive_pairs_equal_a_lag_window(spark, data, parts):
+    from pyspark.sql import Window
+
+    # Made-up versions; the row index makes the order total.
+    rows_ = [(o, t, s, i) for i, (o, t, s) in enumerate(data)]
+    df = spark.createDataFrame(rows_, "order_id string, t int, status string, i int") \
+        .repartition(parts)
+    order = [F.col("t"), F.col("i")]
+    got = cleanse.consecutive_pairs(df, ["order_id"], order, "status", "a", "b")
+    w = Window.partitionBy("order_id").orderBy(*order)
+    exp = df.select("order_id", F.lag("status").over(w).alias("a"), F.col("status").alias("b"),
+                    F.row_number().over(w).alias("n")).where("n > 1").drop("n")
+    assert bag(rows(got)) == bag(rows(exp))

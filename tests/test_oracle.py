@@ -135,3 +135,9 @@ def test_keyed_outputs(spark, small, job, sql, keys):
     assert df.select(own).distinct().count() == df.count()
     assert df.where(df[own].isNull()).count() == 0
     assert bag(rows(df.drop(*keys))) == bag(duck(small, RAW).sql(sql).fetchall())
+
+
+def test_typed_append_is_idempotent(spark, small):
+    first = bag(rows(landing.typed_append(spark, small)))
+    again = bag(rows(landing.typed_append(spark, small)))
+    assert first == again == bag(duck(small, RAW).sql(landing.TYPED_APPEND_SQL).fetchall())

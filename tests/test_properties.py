@@ -83,3 +83,34 @@ def test_consecutive_pairs_equal_a_lag_window(spark, data, parts):
     exp = df.select("order_id", F.lag("status").over(w).alias("a"), F.col("status").alias("b"),
                     F.row_number().over(w).alias("n")).where("n > 1").drop("n")
     assert bag(rows(got)) == bag(rows(exp))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.dictionaries(st.sampled_from(["C1", "C2", "C3", "C4", "C5"]),
+                       st.tuples(st.sampled_from(["A", "B"]), st.sampled_from(["X", "Y"])),
+                       min_size=0, max_size=5),
+       st.dictionaries(st.sampled_from(["C1", "C2", "C3", "C4", "C6"]),
+                       st.tuples(st.sampled_from(["A", "B"]), st.sampled_from(["X", "Y"])),
+                       min_size=1, max_size=5))
+def test_merge_with_unique_keys_is_idempotent(spark, start, snapshot):
+    from platewise.operators import scd2
+    from platewise.operators.keys import next_key_start
+    from platewise.operators.model import dim_customer
+
+    def fixed(df):
+        return spark.createDataFrame(df.collect(), S.DIM_CUSTOMER)
+
+    initial = fixed(dim_customer(spark.createDataFrame(
+        [(k, n, c) for k, (n, c) in start.items()], S.CUSTOMERS), "2026-01-01"))
+    staged = spark.createDataFrame([(k, n, c) for k, (n, c) in snapshot.items()], S.CUSTOMERS)
+
+    def merge(dim):
+        return fixed(scd2.scd2_merge(dim, staged, "customer_id", ["customer_name", "city"],
+                                     "2026-02-01", "customer_sk",
+                                     next_key_start(dim, "customer_sk")))
+
+    once = merge(initial)
+    twice = merge(once)
+    assert bag(rows(once.drop("customer_sk"))) == bag(rows(twice.drop("customer_sk")))
+    current = [r.customer_id for r in once.where("is_current").collect()]
+    assert sorted(current) == sorted(set(start) | set(snapshot))

@@ -121,4 +121,7 @@ def judge(documents: DataFrame, text: str = "text", base: tuple[Rule, ...] = BAS
 def keep_good(documents: DataFrame, text: str = "text", **tables: tuple[Rule, ...]) -> DataFrame:
     """The documents that no rule rejects, with their own columns only."""
     mark = documents.select(F.struct("*").alias("_document"), F.col(text).alias("_text"))
-    return judge(mark, "_text", **tables).where("kept").select("_document.*")
+    # A filter would be pushed below the measures and compute them once more for each
+    # use; no rows of an empty array is the same and stays above.
+    own = F.when(F.col("kept"), F.array("_document"))
+    return judge(mark, "_text", **tables).select(F.explode(own).alias("_document")).select("_document.*")

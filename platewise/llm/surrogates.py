@@ -23,16 +23,17 @@ _TITLES = "|".join(FEMALE_TITLES + MALE_TITLES)
 
 #: Kinds of entities; where several match, the first wins.
 PATTERNS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+)+",
-    "secret": r"(?<=(?:password|passwd|secret|token|api_key)\s{0,2}[=:]\s{0,2}[\"']?)[A-Za-z0-9_+/-]{8,256}"
-              r"|(?<![A-Za-z0-9])[0-9a-f]{32,64}(?![A-Za-z0-9])",
-    "phone": r"(?<![\w.+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)",
-    "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)",
-    "card": r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?!\w)",
-    "account": r"(?<!\w)[A-Z]{2}\d{2}[A-Z0-9]{8,30}(?!\w)",
-    "name": rf"(?<!\w)(?:{_TITLES})\.? \p{{Lu}}[\p{{L}}'’-]{{1,40}}+(?: \p{{Lu}}[\p{{L}}'’-]{{1,40}}+)?",
+    "email": r"[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+)+",
+    "secret": r"(?<=[=:][ \"']{0,3})(?<=(?:password|passwd|secret|token|api_key)\s{0,2}[=:]\s{0,2}[\"']?)[A-Za-z0-9_+/-]{8,256}"
+              r"|[0-9a-f]{32,64}(?![A-Za-z0-9])",
+    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)",
+    "ip": r"(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)",
+    "card": r"\d(?:[ -]?\d){12,18}(?!\w)",
+    "account": r"[A-Z]{2}\d{2}[A-Z0-9]{8,30}(?!\w)",
+    "name": rf"(?:{_TITLES})\.? \p{{Lu}}[\p{{L}}'’-]{{1,40}}+(?: \p{{Lu}}[\p{{L}}'’-]{{1,40}}+)?",
 }
-ANY = "|".join(PATTERNS.values())
+#: Entities start where no word, number or address goes on.
+ANY = r"(?<![\w.%+-])(?:" + "|".join(PATTERNS.values()) + ")"
 #: What every entity has; most texts have none of it and are spared the patterns.
 _HINT = "[0-9@]|password|passwd|secret|token|api_key|" + "|".join(f"{t}[. ]" for t in FEMALE_TITLES + MALE_TITLES)
 
@@ -144,14 +145,16 @@ def replace_entities(documents: DataFrame, id: str = "doc_id", text: str = "text
     """
     documents = documents.drop("n_replaced")
     found = F.regexp_extract_all(F.col(text), F.lit(f"({ANY})"), F.lit(1))
-    has = F.coalesce(F.col(text).rlike(_HINT) & F.col(text).rlike(ANY), F.lit(False))
-    some = documents.where(has).withColumns({"_id": F.struct(F.col(id).alias("id"), F.xxhash64(text).alias("text")), "_found": found})
+    hinted = F.coalesce(F.col(text).rlike(_HINT), F.lit(False))
+    some = store(documents.where(hinted).withColumns({
+        "_id": F.struct(F.col(id).alias("id"), F.xxhash64(text).alias("text")), "_found": found}), "hinted")
     mentions = some.select("_id", F.posexplode("_found").alias("_at", "value"))
     drawn = draw_surrogates(mentions.select("value"), key)
     replaced = (mentions.join(drawn, "value").groupBy("_id")
                 .agg(F.array_sort(F.collect_set(F.struct("_at", "surrogate"))).alias("_drawn")))
     pieces = F.split(F.col(text), ANY, -1)
     joined = F.array_join(F.zip_with(pieces, F.col("_drawn.surrogate"), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    changed = (some.join(replaced, "_id").withColumns({text: joined, "n_replaced": F.size("_found")})
-               .select(*documents.columns, "n_replaced"))
-    return documents.where(~has).withColumn("n_replaced", F.lit(0)).unionByName(changed)
+    changed = some.where(F.size("_found") > 0).join(replaced, "_id").withColumn(text, joined)
+    return (documents.where(~hinted).withColumn("n_replaced", F.lit(0))
+            .unionByName(some.where(F.size("_found") == 0).select(*documents.columns, F.lit(0).alias("n_replaced")))
+            .unionByName(changed.select(*documents.columns, F.size("_found").alias("n_replaced"))))

@@ -177,8 +177,12 @@ def keyed_texts(documents: DataFrame, id: str, text: str) -> DataFrame:
 
 
 def with_text(found: DataFrame, texts: DataFrame, how: str) -> DataFrame:
+    """``texts`` with the columns of ``found``, by id and version.
+
+    Null-safe conditions infer no filter, so that all such joins of one query shuffle the
+    texts in the same way and Spark does it once."""
     found = found.withColumnsRenamed({"id": "_id", "version": "_version"})
-    return texts.join(found, texts.id.eqNullSafe(found._id) & (texts.version == found._version),
+    return texts.join(found, texts.id.eqNullSafe(found._id) & texts.version.eqNullSafe(found._version),
                       how if how == "inner" else "left").drop("_id", "_version")
 
 

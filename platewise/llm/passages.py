@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from platewise.llm import text as T
 from platewise.llm.byte_repeats import keyed_texts, rows_to_compare, settled, with_text
-from platewise.llm.store import store
 
 _CODES = T.byte_codes(T.SPACE)
 _KEYS = "id {id}, version smallint, start int"
@@ -196,7 +195,7 @@ def drop_passages(documents: DataFrame, id: str = "doc_id", text: str = "text",
     no words; repeated rows have the same id, so they leave each other alone.
     """
     texts = keyed_texts(documents, id, text)
-    found = (store(find_passages(documents, id, text, window, **options), "passages")
+    found = (find_passages(documents, id, text, window, **options)
              .groupBy("id", "version").agg(F.collect_list("start").alias("starts")))
     return (with_text(found, texts, "left")
             .select(F.col("id").alias(id), _drop(window)("text", "starts").alias("out")).select(id, "out.*"))

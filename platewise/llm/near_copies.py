@@ -27,6 +27,9 @@ from platewise.llm.store import store
 
 _CODES = T.byte_codes(T.SPACE, lower=True)
 PLACES, CHUNK, MAX_DISTANCE = 24, 3, 15
+#: The two places that each of a text's keys is made of.
+_LEFT, _RIGHT = np.array([(a, b) for c in range(0, PLACES, CHUNK) for a in range(c, c + CHUNK)
+                          for b in range(a + 1, c + CHUNK)]).T
 _FACTORS = T.mix(np.arange(1, PLACES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -54,7 +57,7 @@ def _signatures(n: int):
                 starts = (np.cumsum(sizes) - sizes)[has]
                 places = np.zeros((len(has), PLACES), np.uint16)
                 for k in range(PLACES if len(has) else 0):
-                    places[:, k] = np.minimum.reduceat(hashes * _FACTORS[k], starts) >> np.uint64(40)
+                    places[:, k] = np.minimum.reduceat(T.mix(hashes ^ _FACTORS[k]), starts) & np.uint64(0xFFFF)
                 signature = np.full(len(block), None, object)
                 signature[has] = [x.tobytes() for x in places]
                 yield pa.RecordBatch.from_pydict({
@@ -68,10 +71,11 @@ def _file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         places = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16).reshape(-1, PLACES).astype(np.uint64)
         keys = [T.mix(T.mix(places[:, a] << np.uint64(16) | places[:, b]) + np.uint64(a * PLACES + b))
-                for c in range(0, PLACES, CHUNK) for a in range(c, c + CHUNK) for b in range(a + 1, c + CHUNK)]
+                for a, b in zip(_LEFT, _RIGHT, strict=True)]
+        slot = pa.array(np.repeat(np.arange(len(keys), dtype=np.int8), len(batch)))
         row = pa.array(np.tile(np.arange(len(batch)), len(keys)))
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), *(c.take(row) for c in batch.columns)],
-                                         ["key", *batch.schema.names])
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), slot, batch.column("id").take(row)],
+                                         ["key", "slot", "id"])
 
 
 def _sets(n: int):
@@ -87,25 +91,29 @@ def _sets(n: int):
 
 def _cross_pairs(share: float):
     """Pairs that share a key, are in different components, and may reach the share."""
-    def pairs(group: np.ndarray, places, sizes, own, labels) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def pairs(group: np.ndarray, slots, places, sizes, own, labels) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for i, a in enumerate(group[:-1]):
             b = group[i + 1:]
             b = b[labels[b] != labels[a]]
             common = np.minimum(sizes[a] - own[a], sizes[b] - own[b])
             b = b[common >= share * (sizes[a] + sizes[b] - common)]
-            b = b[(places[b] != places[a]).sum(axis=1) <= MAX_DISTANCE]
+            same = places[b] == places[a]
+            # A pair that meets under several keys is compared under the first.
+            first = (same[:, _LEFT] & same[:, _RIGHT]).argmax(axis=1) == slots[a]
+            b = b[first & (PLACES - same.sum(axis=1) <= MAX_DISTANCE)]
             yield np.full(len(b), a), b
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
 
         def compare(rows: pa.Table) -> pa.RecordBatch:
-            get = lambda name: rows[name].to_numpy()
+            columns = {name: rows[name].to_numpy() for name in ("key", "slot", "size", "own")}
+            get = columns.__getitem__
             keys, labels = get("key"), rows["component"].combine_chunks().dictionary_encode().indices.to_numpy()
             places = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint16).reshape(-1, PLACES)
             edges = np.concatenate([[0], np.flatnonzero(np.diff(keys)) + 1, [len(keys)]])
             found = [p for lo, hi in zip(edges[:-1], edges[1:], strict=True) if hi - lo > 1
-                     for p in pairs(np.arange(lo, hi), places, get("size"), get("own"), labels)]
+                     for p in pairs(np.arange(lo, hi), get("slot"), places, get("size"), get("own"), labels)]
             a, b = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, np.int64),) * 2
             ids = rows["id"].combine_chunks()
             return pa.RecordBatch.from_arrays([ids.take(pa.array(a)), ids.take(pa.array(b))], ["a", "b"])
@@ -158,7 +166,7 @@ def find_near_copies(documents: DataFrame, id: str = "doc_id", text: str = "text
     first = known.groupBy("content", "size").agg(F.min("id").alias("first"), F.first("signature").alias("signature"))
     unique = first.select(F.col("first").alias("id"), "size", "signature")
 
-    filed = unique.select("id", "signature").mapInArrow(_file, f"key bigint, id {kind}, signature binary").select("key", "id")
+    filed = unique.select("id", "signature").mapInArrow(_file, f"key bigint, slot tinyint, id {kind}")
     met = filed.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a <> b").select("key")
     meeting = store(filed.join(met, "key"), "meeting")
     ids = meeting.select("id").distinct()
@@ -180,9 +188,10 @@ def find_near_copies(documents: DataFrame, id: str = "doc_id", text: str = "text
     entries = (entries.join(groups.withColumnRenamed("node", "id"), "id", "left")
                .withColumn("component", F.coalesce("component", "id")))
     split = entries.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b").select("key")
-    pairs = (entries.join(split, "key").select("key", "id", "signature", "size", "own", "component")
+    pairs = (entries.join(split, "key").select("key", "slot", "id", "signature", "size", "own", "component")
              .repartition("key").sortWithinPartitions("key")
              .mapInArrow(_cross_pairs(share), f"a {kind}, b {kind}").distinct())
+    pairs = store(pairs, "pairs")
     more = store(_confirmed(pairs, sets, share, kind), "links")
     groups = components(links.unionByName(more))
 

@@ -52,7 +52,9 @@ def load_landed(spark: SparkSession, wh: Warehouse, lines: DataFrame) -> str | N
     if stamp is None or not stamp["n"]:
         wh.drop_work()
         return None
-    batch = stamp["m"].strftime("%Y%m%d%H%M%S")
+    # Named after its files: another load in the same second is another batch.
+    names = new.select(F.xxhash64("file_name").alias("h")).distinct().agg(F.bit_xor("h").alias("h"))
+    batch = f'{stamp["m"]:%Y%m%d%H%M%S}-{names.first()["h"] & (2**64 - 1):016x}'
     bad = []
     for feed, schema in S.FEEDS.items():
         # Parsed once and stored: good and bad lines are then plain scans.
@@ -105,7 +107,9 @@ load_landed_menu_items = _loader("menu_items")
 
 def quarantine_landed_lines(spark: SparkSession, inputs: str) -> DataFrame:
     wh = landed_store(spark, inputs)
-    return spark.read.parquet(wh.path("quarantine", "landed_lines")).select(
+    # A schema of its own, as no file exists if no line is bad.
+    return spark.read.schema("feed string, file_name string, line_no bigint, line string, reason string").parquet(
+        wh.path("quarantine", "landed_lines")).select(
         "feed", "file_name", "line_no", "line", "reason")
 
 

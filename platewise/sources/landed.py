@@ -27,16 +27,16 @@ from pyspark.sql import types as T
 from platewise import schemas as S
 
 _FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
-WELL_FORMED = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+$"
+WELL_FORMED = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 _TOKEN = rf",({_FIELD})"
 
 # Literal patterns of the typed columns; strings accept any text.
 LITERALS = {
-    "decimal(10,2)": r"^-?[0-9]+(\.[0-9]{1,2})?$",
-    "decimal(3,1)": r"^-?[0-9]+(\.[0-9])?$",
-    "bigint": r"^-?[0-9]+$",
-    "date": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
-    "timestamp_ntz": r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$",
+    "decimal(10,2)": r"^-?[0-9]+(\.[0-9]{1,2})?\z",
+    "decimal(3,1)": r"^-?[0-9]+(\.[0-9])?\z",
+    "bigint": r"^-?[0-9]+\z",
+    "date": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
+    "timestamp_ntz": r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z",
 }
 
 
@@ -67,7 +67,7 @@ def raw_fields(line: Column) -> Column:
 def field_value(tok: Column) -> Column:
     """Unquote a field; an unquoted empty field or \\N is null."""
     quoted = tok.startswith('"')
-    inner = F.regexp_replace(F.regexp_extract(tok, r'^"(.*)"$', 1), '""', '"')
+    inner = F.regexp_replace(F.substring(tok, F.lit(2), F.length(tok) - 2), '""', '"')
     return (F.when(quoted, inner)
             .when((tok == "") | (tok == "\\N"), F.lit(None).cast("string"))
             .otherwise(tok))

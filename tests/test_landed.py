@@ -1,5 +1,10 @@
+import uuid
+
 from helpers import D, d, ts
 from platewise import schemas as S
+from platewise.plans.landing import landed_rows, load_landed
+from platewise.plans.warehouse import Warehouse
+from platewise.session import storage_root
 from platewise.sources import landed
 
 
@@ -85,3 +90,20 @@ def test_feed_csv_reader_keeps_text_exactly(spark, scratch):
            for r in read_feed_csv(spark, f"{scratch}/customers.csv", S.CUSTOMERS).collect()}
     assert got == {"C1": (" Lee, Ann ", "X"), "C2": ('Bo "Express"', " Y "),
                    "C3": ("Cy", ""), "C4": (None, None)}
+
+
+def test_line_separators_inside_quotes_and_doubled_carriage_returns(spark):
+    t, f = ts("2027-01-01 02:00:00"), "landing/customers/20270101/customers_00_002.csv"
+    df = lines(spark, [(f, t, 1, "customer_id,customer_name,city"), (f, t, 2, 'C1,"a\rb\u2028c",X'), (f, t, 3, "C2,Bo,Y\r\r")])
+    good = {r.customer_id: r for r in landed.load_feed(df, "customers").collect()}
+    assert good["C1"].customer_name == "a\rb\u2028c"
+    assert good.get("C2") is None or good["C2"].city == "Y\r"
+
+
+def test_loads_of_the_same_second_keep_each_other(spark):
+    wh = Warehouse(spark, f"{storage_root(spark)}/platewise/test-landing-{uuid.uuid4().hex}")
+    t = ts("2027-01-01 02:00:00")
+    for k in (1, 2):
+        f = f"landing/customers/20270101/customers_00_00{k}.csv"
+        load_landed(spark, wh, lines(spark, [(f, t, 1, "customer_id,customer_name,city"), (f, t, 2, f"C{k},Bo,Y")]))
+    assert {r.customer_id for r in landed_rows(spark, wh, "customers").collect()} == {"C1", "C2"}

@@ -89,7 +89,8 @@ def mix(documents: DataFrame, id: str = "doc_id", text: str = "text", source: st
     shards = (apportion(shards, "_source", "_length", "_blocks", ["_shard"])
               .select("_source", "_shard", F.col("_length"), F.col("quota").alias("_quota")))
     in_shard = Window.partitionBy("_source", "_shard").orderBy("_order", id, "size").rowsBetween(Window.unboundedPreceding, 0)
-    docs = docs.withColumn("_end", F.sum("size").over(in_shard)).join(shards, ["_source", "_shard"])
+    # By shard, even where rows already lie together by source.
+    docs = docs.repartition("_source", "_shard").withColumn("_end", F.sum("size").over(in_shard)).join(shards, ["_source", "_shard"])
 
     words = F.least(F.col("_quota") * block_words, F.floor(F.col("_length") * most))
     start = F.pmod(F.xxhash64(F.lit(seed), "_source", "_shard"), F.greatest(F.floor(F.col("_length") / block_words), F.lit(1))) * block_words

@@ -78,9 +78,11 @@ def merge_snapshots(spark: SparkSession, wh: Warehouse, initial: DataFrame,
             last = day
             continue
         cur = current_after(spark, wh, initial, last)
-        # Keys only grow, so the newest step (or the initial load) holds the largest.
-        top = _step_rows(spark, wh).where(F.col("snapshot_date") == F.lit(last)) \
-            if last is not None else initial
+        # The largest key may have been closed by any earlier step.
+        top = initial.select(SK)
+        if last is not None:
+            top = top.unionByName(_step_rows(spark, wh)
+                                  .where(F.col("snapshot_date") <= F.lit(last)).select(SK))
         step = scd2.scd2_merge(cur, staged_snapshot(snapshots, day), KEY, TRACKED, day, SK,
                                next_key_start(top, SK))
         (step.withColumn("snapshot_date", F.lit(day)).write.mode("overwrite")
@@ -134,7 +136,7 @@ def scd2_targeted_change(spark: SparkSession, inputs: str, ids: Column | None =
     ``ids`` is a condition on ``customer_id``; by default every id ending in '00'.
     """
     cond = ids if ids is not None else F.col("customer_id").endswith("00")
-    wh = warehouse_for(spark, inputs, "targeted", new_city, as_of, runs,
+    wh = warehouse_for(spark, inputs, "targeted", cond, new_city, as_of, runs,
                        tables=("raw_customers",))
     dim = built(spark, inputs, DEFAULT_AS_OF)["dim_customer"]
     for i in range(runs):

@@ -15,6 +15,7 @@ import datetime as dt
 from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from platewise import schemas as S
 from platewise.operators import cleanse
@@ -35,10 +36,12 @@ def _registered(wh: Warehouse) -> DataFrame | None:
     return wh.read("raw", "_loaded_files") if wh.has("raw", "_loaded_files") else None
 
 
-def _write_batch(df: DataFrame, batch: str, path: str) -> None:
+def _write_batch(wh: Warehouse, df: DataFrame, batch: str, layer: str, table: str) -> None:
     """Replace only the ``batch=<id>`` folder of a table; other batches stay."""
     (df.withColumn("batch", F.lit(batch)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch")
+     .parquet(wh.path(layer, table)))
+    wh.complete(layer, table)
 
 
 def load_landed(spark: SparkSession, wh: Warehouse, lines: DataFrame) -> str | None:
@@ -61,14 +64,14 @@ def load_landed(spark: SparkSession, wh: Warehouse, lines: DataFrame) -> str | N
         parsed = wh.materialize(landed.parse_lines(landed.data_lines(new, feed), schema),
                                 f"parsed_{feed}")
         good = parsed.where(F.col("reason").isNull())
-        _write_batch(good.select("file_name", "line_no", *S.names(schema)), batch,
-                     wh.path("raw", f"landed_{feed}"))
+        _write_batch(wh, good.select("file_name", "line_no", *S.names(schema)), batch,
+                     "raw", f"landed_{feed}")
         bad.append(parsed.where(F.col("reason").isNotNull()).select(
             F.lit(feed).alias("feed"), "file_name", "line_no", "line", "reason"))
-    _write_batch(reduce(DataFrame.unionByName, bad), batch, wh.path("quarantine", "landed_lines"))
+    _write_batch(wh, reduce(DataFrame.unionByName, bad), batch, "quarantine", "landed_lines")
     files = (new.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
              .withColumn("feed", landed.feed_of(F.col("file_name"))))
-    _write_batch(files, batch, wh.path("raw", "_loaded_files"))
+    _write_batch(wh, files, batch, "raw", "_loaded_files")
     wh.drop_work()
     return batch
 
@@ -82,12 +85,14 @@ def landed_store(spark: SparkSession, inputs: str) -> Warehouse:
 
 def landed_rows(spark: SparkSession, wh: Warehouse, feed: str) -> DataFrame:
     schema = S.FEEDS[feed]
-    path = wh.path("raw", f"landed_{feed}")
     if not wh.has("raw", f"landed_{feed}"):
         return spark.createDataFrame([], "file_name string, line_no bigint").select(
             "file_name", "line_no", *[F.lit(None).cast(f.dataType).alias(f.name)
                                       for f in schema.fields])
-    return spark.read.parquet(path).select("file_name", "line_no", *S.names(schema))
+    # A schema of its own, as no file exists if no line of the feed is good.
+    stored = StructType([StructField("file_name", StringType()), StructField("line_no", LongType()),
+                         *schema.fields])
+    return spark.read.schema(stored).parquet(wh.path("raw", f"landed_{feed}")).select(*S.names(stored))
 
 
 def _loader(feed: str):
@@ -169,6 +174,7 @@ def upsert_stage_orders(spark: SparkSession, inputs: str) -> DataFrame:
         initial = cleanse.stage_orders(read_table(spark, inputs, "raw_orders", S.ORDERS))
         (initial.withColumn("order_month", F.trunc(F.col("order_date"), "month"))
          .write.mode("overwrite").partitionBy("order_month").parquet(wh.path("stage", "orders")))
+        wh.complete("stage", "orders")
     landed_orders = landed_rows(spark, landed_store(spark, inputs), "orders") \
         .select(*S.names(S.ORDERS))
     return upsert_orders(spark, wh, landed_orders)

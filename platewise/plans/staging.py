@@ -78,6 +78,7 @@ def append_typed(wh, df: DataFrame, layer: str, table: str, schema, batch: str)
     (conform(df, schema).withColumn("load", F.lit(batch)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("load")
      .parquet(wh.path(layer, table)))
+    wh.complete(layer, table)
 
 
 def line_amounts(spark: SparkSession, inputs: str) -> DataFrame:

@@ -46,10 +46,13 @@ class Warehouse:
         return self.spark.read.parquet(self.path(layer, table))
 
     def has(self, layer: str, table: str) -> bool:
-        """A committed table: a _SUCCESS marker, or partition folders of batch writes."""
+        """A committed table: Spark's own marker, or that of ``complete``."""
         path = self.path(layer, table)
-        return fs.exists(self.spark, f"{path}/_SUCCESS") or \
-            any("=" in d for d in fs.list_dirs(self.spark, path))
+        return any(fs.exists(self.spark, f"{path}/{m}") for m in ("_SUCCESS", "_COMPLETE"))
+
+    def complete(self, layer: str, table: str) -> None:
+        """Mark a table whose partitions are replaced one by one, which Spark doesn't do."""
+        fs.touch(self.spark, f"{self.path(layer, table)}/_COMPLETE")
 
     def materialize(self, df: DataFrame, name: str) -> DataFrame:
         """Store an intermediate result once so several outputs can read it."""
@@ -111,17 +114,6 @@ def warehouse_for(spark: SparkSession, inputs: str, purpose: str, *params: objec
     return Warehouse(spark, f"{storage_root(spark)}/platewise/{purpose}-{key}")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input read as fewer partitions than the cluster has cores.
-
-    A Parquet file with a single row group is one split, so a small table would
-    run every later stage in one task. Large inputs already have many splits
-    and pass through unchanged, with no extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 @dataclass
 class Built:
     """Handles to the stored tables of one build."""
@@ -180,7 +172,7 @@ def build(wh: Warehouse, raw: dict[str, DataFrame], as_of: dt.date | str,
         stagers.pop("orders")
         t["stage_orders"] = wh.write(staged_orders, "stage", "orders")
     t.update(_together({
-        f"stage_{feed}": (lambda f=feed, g=stager: wh.write(g(spread(raw[f])), "stage", f))
+        f"stage_{feed}": (lambda f=feed, g=stager: wh.write(g(raw[f]), "stage", f))
         for feed, stager in stagers.items()}))
     t.update(_together({
         "dim_customer": lambda: wh.write(model.dim_customer(t["stage_customers"], as_of),

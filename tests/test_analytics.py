@@ -131,6 +131,35 @@ def test_cancellation_model_learns_a_planted_signal(spark):
     assert pred.count() == sum(1 for r in rows if r[2] >= dt.date(2026, 9, 1))
 
 
+def _made_up_features(spark, chance):
+    """Features of 4,000 made-up orders; ``chance`` of cancelling by customer number."""
+    import random
+    rnd, start = random.Random(5), dt.date(2026, 1, 1)
+    orders = [(f"o{i}", rnd.randrange(100), start + dt.timedelta(days=rnd.randrange(300))) for i in range(4000)]
+    first = spark.createDataFrame([(o, f"C{c}", "R1", day, 100.0) for o, c, day in orders],
+                                  "order_id string, customer_id string, restaurant_id string, order_date date, total_amount double")
+    status = spark.createDataFrame([(o, float(rnd.random() < chance(c)), day) for o, c, day in orders],
+                                   "order_id string, label double, settled date")
+    lines = first.select("order_id", F.lit(1).alias("quantity"), F.lit(9.0).alias("gross_amount"), F.lit(0.0).alias("discount_amount"))
+    restaurants = spark.createDataFrame([("R1", 4.0)], "restaurant_id string, rating double")
+    return A.order_features(first, lines, status, restaurants)
+
+
+def test_order_history_does_not_tell_the_outcome(spark):
+    feats = _made_up_features(spark, lambda c: 0.3).fillna(0.0).cache()
+    assert feats.count() == 4000
+    assert abs(feats.corr("label", "cust_cancelled")) < 0.08
+    assert abs(feats.corr("label", "rest_cancelled")) < 0.08
+    first_day = feats.orderBy("order_date").first()
+    assert first_day.rest_orders == first_day.rest_cancelled == 0
+
+
+def test_cancellation_model_learns_from_order_history(spark):
+    feats = _made_up_features(spark, lambda c: 0.9 if c < 20 else 0.05)
+    _, auc = A.cancellation_model(feats, F.lit(dt.date(2026, 8, 1)))
+    assert auc > 0.85
+
+
 def test_cancellation_job_scores_the_later_orders(spark, data_dir):
     pred = jobs.cancellation_model(spark, f"{data_dir}/sf0.01")
     got = pred.collect()

@@ -1,11 +1,18 @@
+import os
+import uuid
+
 from pyspark.sql import functions as F
 
-from helpers import d
+from helpers import bag, d, rows
 from platewise import schemas as S
 from platewise.operators import scd2
 from platewise.operators.keys import assign_keys, next_key_start
 from platewise.operators.model import dim_customer
 from platewise.operators import quality
+from platewise.plans import history
+from platewise.plans.warehouse import Warehouse, built
+from platewise.session import storage_root
+from platewise.sources.tables import read_table
 
 KEY, TRACKED = "customer_id", ["customer_name", "city"]
 
@@ -91,15 +98,6 @@ def test_keys_are_distinct_and_above_start(spark):
 
 
 def test_snapshot_merges_resume_and_never_rewrite_closed_steps(spark, data_dir):
-    import os
-    import uuid
-
-    from helpers import bag, rows
-    from platewise.plans import history
-    from platewise.plans.warehouse import Warehouse, built
-    from platewise.session import storage_root
-    from platewise.sources.tables import read_table
-
     small = f"{data_dir}/sf0.001"
     initial = built(spark, small)["dim_customer"]
     snaps = read_table(spark, small, "customer_snapshots", S.CUSTOMER_SNAPSHOTS)
@@ -115,3 +113,32 @@ def test_snapshot_merges_resume_and_never_rewrite_closed_steps(spark, data_dir):
     assert sorted(os.listdir(local)) == before
     assert bag(rows(resumed.drop("customer_sk"))) == bag(rows(one.drop("customer_sk")))
     assert resumed.select("customer_sk").distinct().count() == resumed.count()
+
+
+def test_closed_keys_are_never_issued_again(spark):
+    base = f"{storage_root(spark)}/platewise/test-keys-{uuid.uuid4().hex}"
+    # The largest key belongs to a closed version, and the first snapshot changes nothing.
+    initial = spark.createDataFrame([
+        (1, "C1", "A", "X", d("2026-01-10"), d("9999-12-31"), True),
+        (9, "C1", "A", "W", d("2026-01-01"), d("2026-01-09"), False)], S.DIM_CUSTOMER)
+    snaps = spark.createDataFrame(
+        [(d("2026-03-01"), "C1", "A", "X"), (d("2026-06-01"), "C2", "B", "Y")], S.CUSTOMER_SNAPSHOTS)
+    out = history.merge_snapshots(spark, Warehouse(spark, base), initial, snaps).collect()
+    assert len(out) == 3 and min(r.customer_sk for r in out if r.customer_id == "C2") > 9
+
+
+def test_targeted_changes_of_other_customers_do_not_share_storage(spark, data_dir):
+    inputs, ids = f"{data_dir}/sf0.001", F.col("customer_id")
+    one = history.scd2_targeted_change(spark, inputs, ids.endswith("01"))
+    two = history.scd2_targeted_change(spark, inputs, ids.endswith("02"))
+    moved = [{r.customer_id[-2:] for r in x.where("city = 'Harborview'").collect()} for x in (one, two)]
+    assert moved == [{"01"}, {"02"}]
+
+
+def test_a_table_counts_once_it_is_complete(spark):
+    wh = Warehouse(spark, f"{storage_root(spark)}/platewise/test-has-{uuid.uuid4().hex}")
+    # What a write leaves that was lost while its partitions were moved in.
+    spark.range(3).write.parquet(wh.path("stage", "orders") + "/order_month=2026-01-01")
+    assert not wh.has("stage", "orders")
+    wh.complete("stage", "orders")
+    assert wh.has("stage", "orders")

@@ -9,7 +9,8 @@ Meeting isn't linking: links are confirmed on the whole sets. Exact copies are o
 text from the start. Where many texts meet, all are first compared with the one that
 has the fewest shingles of its own, which links most of them; after that, only pairs
 of different components are left. A text with too many shingles that no other
-candidate has can't reach the share and is left out early.
+candidate has can't reach the share and is left out early, and so are pairs whose
+longer sketches agree far less than those of linked texts do.
 """
 
 from __future__ import annotations
@@ -27,10 +28,12 @@ from platewise.llm.store import store
 
 _CODES = T.byte_codes(T.SPACE, lower=True)
 PLACES, CHUNK, MAX_DISTANCE = 24, 3, 15
+#: More minima, of which 8 bits are kept, to tell which pairs that meet are worth comparing.
+SKETCH = 384
 #: The two places that each of a text's keys is made of.
 _LEFT, _RIGHT = np.array([(a, b) for c in range(0, PLACES, CHUNK) for a in range(c, c + CHUNK)
                           for b in range(a + 1, c + CHUNK)]).T
-_FACTORS = T.mix(np.arange(1, PLACES + 1, dtype=np.uint64)) | np.uint64(1)
+_FACTORS = T.mix(np.arange(1, PLACES + SKETCH + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def _shingles(block: T.Block, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -48,21 +51,27 @@ def _shingles(block: T.Block, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return hashes[new], np.bincount(row[new], minlength=len(block)), rolling.at(words.offsets[:-1], counts)
 
 
+def _minima(hashes: np.ndarray, sizes: np.ndarray, factors: np.ndarray, kind: type) -> pa.Array:
+    """The low bits of one minimum of each text's hashes for each factor; null without hashes."""
+    has = np.flatnonzero(sizes)
+    starts = (np.cumsum(sizes) - sizes)[has]
+    places = np.zeros((len(has), len(factors)), kind)
+    for k, factor in enumerate(factors if len(has) else ()):
+        places[:, k] = np.minimum.reduceat(T.mix(hashes ^ factor), starts).astype(kind)
+    out = np.full(len(sizes), None, object)
+    out[has] = [x.tobytes() for x in places]
+    return pa.array(out, pa.binary())
+
+
 def _signatures(n: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in T.blocks(batch.column("text")):
                 hashes, sizes, content = _shingles(block, n)
-                has = np.flatnonzero(sizes)
-                starts = (np.cumsum(sizes) - sizes)[has]
-                places = np.zeros((len(has), PLACES), np.uint16)
-                for k in range(PLACES if len(has) else 0):
-                    places[:, k] = np.minimum.reduceat(T.mix(hashes ^ _FACTORS[k]), starts) & np.uint64(0xFFFF)
-                signature = np.full(len(block), None, object)
-                signature[has] = [x.tobytes() for x in places]
                 yield pa.RecordBatch.from_pydict({
                     "id": batch.column("id").slice(block.first, len(block)), "size": pa.array(sizes),
-                    "content": pa.array(content.view(np.int64)), "signature": pa.array(signature, pa.binary())})
+                    "content": pa.array(content.view(np.int64)),
+                    "signature": _minima(hashes, sizes, _FACTORS[:PLACES], np.uint16)})
     return sign
 
 
@@ -85,13 +94,17 @@ def _sets(n: int):
                 hashes, sizes, _ = _shingles(block, n)
                 yield pa.RecordBatch.from_pydict({
                     "id": batch.column("id").slice(block.first, len(block)),
-                    "shingles": T.lists((hashes >> np.uint64(32)).astype(np.uint32).view(np.int32), sizes, pa.int32())})
+                    "shingles": T.lists((hashes >> np.uint64(32)).astype(np.uint32).view(np.int32), sizes, pa.int32()),
+                    "sketch": _minima(hashes, sizes, _FACTORS[PLACES:], np.uint8)})
     return build
 
 
 def _cross_pairs(share: float):
     """Pairs that share a key, are in different components, and may reach the share."""
-    def pairs(group: np.ndarray, slots, places, sizes, own, labels) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    # 4.5 standard deviations below what a pair with just that share has in common.
+    least = SKETCH * share - 4.5 * (SKETCH * share * (1 - share)) ** 0.5
+
+    def pairs(group: np.ndarray, slots, places, sketches, sizes, own, labels) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for i, a in enumerate(group[:-1]):
             b = group[i + 1:]
             b = b[labels[b] != labels[a]]
@@ -101,6 +114,7 @@ def _cross_pairs(share: float):
             # A pair that meets under several keys is compared under the first.
             first = (same[:, _LEFT] & same[:, _RIGHT]).argmax(axis=1) == slots[a]
             b = b[first & (PLACES - same.sum(axis=1) <= MAX_DISTANCE)]
+            b = b[(sketches[b] == sketches[a]).sum(axis=1) >= least]
             yield np.full(len(b), a), b
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,9 +125,10 @@ def _cross_pairs(share: float):
             get = columns.__getitem__
             keys, labels = get("key"), rows["component"].combine_chunks().dictionary_encode().indices.to_numpy()
             places = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint16).reshape(-1, PLACES)
+            sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH)
             edges = np.concatenate([[0], np.flatnonzero(np.diff(keys)) + 1, [len(keys)]])
             found = [p for lo, hi in zip(edges[:-1], edges[1:], strict=True) if hi - lo > 1
-                     for p in pairs(np.arange(lo, hi), get("slot"), places, get("size"), get("own"), labels)]
+                     for p in pairs(np.arange(lo, hi), get("slot"), places, sketches, get("size"), get("own"), labels)]
             a, b = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, np.int64),) * 2
             ids = rows["id"].combine_chunks()
             return pa.RecordBatch.from_arrays([ids.take(pa.array(a)), ids.take(pa.array(b))], ["a", "b"])
@@ -170,12 +185,12 @@ def find_near_copies(documents: DataFrame, id: str = "doc_id", text: str = "text
     met = filed.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a <> b").select("key")
     meeting = store(filed.join(met, "key"), "meeting")
     ids = meeting.select("id").distinct()
-    sets = texts.join(ids, "id").mapInArrow(_sets(n), f"id {kind}, shingles array<int>")
+    sets = texts.join(ids, "id").mapInArrow(_sets(n), f"id {kind}, shingles array<int>, sketch binary")
     sets = store(sets.join(unique, "id"), "shingles")
     alone = (sets.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle")
              .agg(F.count("*").alias("n"), F.min("id").alias("id")).where("n = 1")
              .groupBy("id").agg(F.count("*").alias("own")))
-    able = store(sets.select("id", "size", "signature").join(alone, "id", "left").fillna(0, ["own"])
+    able = store(sets.select("id", "size", "signature", "sketch").join(alone, "id", "left").fillna(0, ["own"])
                  .where(F.col("size") - F.col("own") >= share * F.col("size")), "able")
 
     entries = meeting.join(able, "id")
@@ -188,7 +203,8 @@ def find_near_copies(documents: DataFrame, id: str = "doc_id", text: str = "text
     entries = (entries.join(groups.withColumnRenamed("node", "id"), "id", "left")
                .withColumn("component", F.coalesce("component", "id")))
     split = entries.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b").select("key")
-    pairs = (entries.join(split, "key").select("key", "slot", "id", "signature", "size", "own", "component")
+    pairs = (entries.select("key", "slot", "id", "component").join(split, "key").join(able, "id")
+             .select("key", "slot", "id", "signature", "sketch", "size", "own", "component")
              .repartition("key").sortWithinPartitions("key")
              .mapInArrow(_cross_pairs(share), f"a {kind}, b {kind}").distinct())
     pairs = store(pairs, "pairs")

@@ -213,6 +213,20 @@ def test_toxicity(spark):
     assert 0 <= scores[400] < 0.5 and scores[400] == scores[401]
 
 
+def test_rare_toxic_words(spark):
+    # Made-up insults, each in a few texts only, mark the texts labelled toxic.
+    rows = [(i, " ".join(f"word{(i * 7 + k * k) % 40}" for k in range(30)) + (f" {'zgkvp'[i // 4 % 5] * 4}unth" if i % 4 == 0 else ""))
+            for i in range(200)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = documents.where("doc_id < 140").select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
+    found = []
+    for limit in (1 << 20, 0):  # with the words in every task, and joined to the texts
+        model = toxicity.fit(documents, labels, max_broadcast=limit)
+        found.append({r.doc_id: r.score for r in toxicity.score(documents, model).collect()})
+        assert all((found[-1][i] >= 0.5) == (i % 4 == 0) for i in range(140, 200))
+    assert found[0] == pytest.approx(found[1])
+
+
 def test_empty_tables(none):
     for run in (byte_repeats.cut_repeats, passages.drop_passages, lines.drop_lines, near_copies.find_near_copies,
                 quality.judge, surrogates.replace_entities):

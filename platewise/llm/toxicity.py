@@ -4,9 +4,10 @@ One model is of texts labelled toxic, one of those labelled ordinary. Each lower
 word counts by a discount. What that frees is spread by counts that both models share:
 the number of different words that a word follows. So a word that is rare in either
 class says little by itself. A text's evidence is the
-difference of its log-likelihoods a word, over words that the toxic model favours by a
-margin (small differences of all other words would drown it), turned into a probability by a logistic
-curve that is fitted to labelled texts the models haven't counted.
+difference of its log-likelihoods a word, turned into a probability by a logistic curve
+that is fitted to labelled texts the models haven't counted. It covers all words, or only
+those that the toxic model favours by a margin where small differences of the others would
+drown them: whichever tells those texts better.
 
 Every word of the labelled texts is in the models, however rare, and so are its first
 letters. Where the discount takes all counts of a word, or the word is new, its longest
@@ -186,7 +187,7 @@ def _curve(x: np.ndarray, y: np.ndarray, n: np.ndarray) -> tuple[float, float, f
 
 
 def fit(documents: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", label: str = "toxic",
-        discounts: tuple[float, ...] = (0.75, 3, 10, 30), margins: tuple[float, ...] = (1, 2),
+        discounts: tuple[float, ...] = (0.75, 3, 10, 30), margins: tuple[float, ...] = (-math.inf, 0, 1, 2),
         max_broadcast: int = 4_000_000) -> Model:
     """A model from those of ``documents`` that ``labels`` (id, 0 or 1) has.
 

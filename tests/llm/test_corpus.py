@@ -227,6 +227,16 @@ def test_rare_toxic_words(spark):
     assert found[0] == pytest.approx(found[1])
 
 
+def test_ordinary_words_count(spark):
+    # Made-up texts that only many slight differences tell apart: no word is favoured by a factor of 2.7.
+    rows = [(i, " ".join(f"{'even' if (i * 31 + k * 17) % 10 < (6 if i % 2 else 4) else 'odd'}{k % 3}" for k in range(200))) for i in range(200)]
+    rows = [(i, f"{t} id{i}") for i, t in rows]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = documents.where("doc_id < 140").select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic"))
+    scores = {r.doc_id: r.score for r in toxicity.score(documents, toxicity.fit(documents, labels)).collect()}
+    assert all((scores[i] >= 0.5) == (i % 2 == 1) for i in range(140, 200))
+
+
 def test_empty_tables(none):
     for run in (byte_repeats.cut_repeats, passages.drop_passages, lines.drop_lines, near_copies.find_near_copies,
                 quality.judge, surrogates.replace_entities):

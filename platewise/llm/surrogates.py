@@ -21,11 +21,13 @@ FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra",
 MALE_TITLES = ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Г-н")
 _TITLES = "|".join(FEMALE_TITLES + MALE_TITLES)
 
+_HEXADECIMAL = "[0-9A-Fa-f]{32,}+"
+
 #: Kinds of entities; where several match, the first wins.
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+)+",
-    "secret": r"(?<=[=:][ \"']{0,3})(?<=(?:password|passwd|secret|token|api_key)\s{0,2}[=:]\s{0,2}[\"']?)[A-Za-z0-9_+/-]{8,256}"
-              r"|[0-9a-f]{32,64}(?![A-Za-z0-9])",
+    "secret": r"(?<=[=:][ \"']{0,3})(?<=(?i:password|passwd|secret|token|api_key)\s{0,2}[=:]\s{0,2}[\"']?)[A-Za-z0-9_+/-]{8,}+"
+              rf"|{_HEXADECIMAL}(?![A-Za-z0-9])",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)",
     "ip": r"(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)",
     "card": r"\d(?:[ -]?\d){12,18}(?!\w)",
@@ -35,7 +37,7 @@ PATTERNS = {
 #: Entities start where no word, number or address goes on.
 ANY = r"(?<![\w.%+-])(?:" + "|".join(PATTERNS.values()) + ")"
 #: What every entity has; most texts have none of it and are spared the patterns.
-_HINT = "[0-9@]|password|passwd|secret|token|api_key|" + "|".join(f"{t}[. ]" for t in FEMALE_TITLES + MALE_TITLES)
+_HINT = "[0-9@]|(?i:password|passwd|secret|token|api_key)|" + "|".join(f"{t}[. ]" for t in FEMALE_TITLES + MALE_TITLES)
 
 _LATIN, _CYRILLIC, _GREEK = "abcdefghijklmnopqrstuvwxyz", "абвгдежзиклмнопрстуфхцчшэюя", "αβγδεζηθικλμνξοπρστυφχψω"
 ALPHABETS = ("0123456789", _LATIN, _LATIN.upper(), _CYRILLIC, _CYRILLIC.upper(), _GREEK, _GREEK.upper())
@@ -112,7 +114,8 @@ def _kind(value: Column) -> Column:
     out = F.lit("secret")
     for kind in reversed([k for k in PATTERNS if k != "secret"]):
         out = F.when(value.rlike(f"^(?:{PATTERNS[kind]})$"), kind).otherwise(out)
-    return out
+    # Upper-case digits can look like an account, whose first letters would stay.
+    return F.when(value.rlike(f"^{_HEXADECIMAL}$"), "secret").otherwise(out)
 
 
 def draw_surrogates(values: DataFrame, key: str) -> DataFrame:

@@ -237,6 +237,15 @@ def test_ordinary_words_count(spark):
     assert all((scores[i] >= 0.5) == (i % 2 == 1) for i in range(140, 200))
 
 
+def test_secrets_of_any_case_and_length(spark):
+    # Made-up credentials.
+    secrets = ["AB12" + "9C3D" * 9, "abcd1234" * 50, "Zyxwvuts", "0123456789abcdef" * 8, "QWERTYUIOP"]
+    text = 'TOKEN = "{}" secret={} Password: {} sum {} API_KEY={}'.format(*secrets)
+    out = surrogates.replace_entities(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert out.n_replaced == 5 and len(out.text) == len(text)
+    assert not any(secret[-8:] in out.text for secret in secrets) and "AB12" not in out.text
+
+
 def test_empty_tables(none):
     for run in (byte_repeats.cut_repeats, passages.drop_passages, lines.drop_lines, near_copies.find_near_copies,
                 quality.judge, surrogates.replace_entities):

@@ -85,20 +85,21 @@ def _card(value: Column, seed: Column) -> Column:
                     F.pmod(-total, F.lit(10)).cast("string"))
 
 
-def _name(value: Column, seed: Column) -> Column:
+def _name(value: Column, seed: Column, attempt: int) -> Column:
+    """Another name with the same title; each attempt has a syllable more, so free ones never run out."""
     words = F.split(value, " ")
     title, female = F.get(words, 0), F.regexp_replace(F.get(words, 0), r"\.$", "").isin(*FEMALE_TITLES)
 
     def made(script: str) -> Column:
         given = F.when(female, _pick(GIVEN[script, "f"], seed, 1)).otherwise(_pick(GIVEN[script, "m"], seed, 1))
-        surname = F.initcap(F.concat(*[_pick(SYLLABLES[script], seed, k) for k in range(2, 6)]))
+        surname = F.initcap(F.concat(*[_pick(SYLLABLES[script], seed, k) for k in range(2, 6 + attempt)]))
         return F.when(F.size(words) > 2, F.concat(title, F.lit(" "), given, F.lit(" "), surname)).otherwise(F.concat(title, F.lit(" "), surname))
 
     out = F.when(value.rlike(r"\p{IsCyrillic}"), made("cyrillic")).otherwise(made("latin"))
     return F.when(F.upper(F.get(words, -1 + F.size(words))) == F.get(words, -1 + F.size(words)), F.upper(out)).otherwise(out)
 
 
-def _surrogate(kind: Column, value: Column, seed: Column) -> Column:
+def _surrogate(kind: Column, value: Column, seed: Column, attempt: int) -> Column:
     domain = F.concat(F.lit("@"), _pick(("mail", "post", "inbox"), seed, 1), _draw(1000, seed, 2).cast("string"), _pick((".example.com", ".example.org", ".example.net"), seed, 3))
     octet = lambda k: (1 + _draw(254, seed, k)).cast("string")
     return (F.when(kind == "email", F.concat(_same_format(F.substring_index(value, "@", 1), seed), domain))
@@ -106,7 +107,7 @@ def _surrogate(kind: Column, value: Column, seed: Column) -> Column:
             .when(kind == "card", _card(value, seed))
             .when(kind == "phone", F.concat(F.regexp_extract(value, r"^(\+\d+)?", 0), _same_format(F.regexp_replace(value, r"^\+\d+", ""), seed)))
             .when(kind == "account", _same_format(value, seed, 2))
-            .when(kind == "name", _name(value, seed))
+            .when(kind == "name", _name(value, seed, attempt))
             .otherwise(_same_format(value, seed)))
 
 
@@ -124,7 +125,7 @@ def draw_surrogates(values: DataFrame, key: str) -> DataFrame:
     taken, waiting, done, attempt = known.select(F.col("value").alias("surrogate")), known, [], 0
     while True:
         seed = F.xxhash64(F.lit(key), F.col("kind"), F.lower("value"), F.lit(attempt))
-        drawn = waiting.withColumn("surrogate", _surrogate(F.col("kind"), F.col("value"), seed))
+        drawn = waiting.withColumn("surrogate", _surrogate(F.col("kind"), F.col("value"), seed, attempt))
         first = F.row_number().over(Window.partitionBy("surrogate").orderBy("value")) == 1
         drawn = drawn.withColumn("first", first).join(taken.withColumn("used", F.lit(True)), "surrogate", "left")
         drawn = store(drawn.withColumn("good", F.col("first") & F.col("used").isNull()), "drawn")

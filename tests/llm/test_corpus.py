@@ -246,6 +246,14 @@ def test_secrets_of_any_case_and_length(spark):
     assert not any(secret[-8:] in out.text for secret in secrets) and "AB12" not in out.text
 
 
+def test_more_names_than_short_surrogates(spark, monkeypatch):
+    monkeypatch.setitem(surrogates.SYLLABLES, "latin", ["ba", "den"])  # 16 surnames of four syllables
+    stored = iter(range(12))
+    monkeypatch.setattr(surrogates, "store", lambda df, name, put=surrogates.store: (next(stored), put(df, name))[1])
+    names = spark.createDataFrame([(f"Mr S{chr(97 + i)}one",) for i in range(26)], "value string")
+    assert len({r.surrogate for r in surrogates.draw_surrogates(names, "key").collect()}) == 26
+
+
 def test_empty_tables(none):
     for run in (byte_repeats.cut_repeats, passages.drop_passages, lines.drop_lines, near_copies.find_near_copies,
                 quality.judge, surrogates.replace_entities):

@@ -23,6 +23,9 @@ _TITLES = "|".join(FEMALE_TITLES + MALE_TITLES)
 
 _HEXADECIMAL = "[0-9A-Fa-f]{32,}+"
 
+#: A part of a name, without the 's of "Stone's".
+_WORD = r"\p{Lu}(?:\p{L}|['’-](?=\p{L})(?!s(?!\p{L}))){1,40}+"
+
 #: Kinds of entities; where several match, the first wins.
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+)+",
@@ -32,7 +35,7 @@ PATTERNS = {
     "ip": r"(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)",
     "card": r"\d(?:[ -]?\d){12,18}(?!\w)",
     "account": r"[A-Z]{2}\d{2}[A-Z0-9]{8,30}(?!\w)",
-    "name": rf"(?:{_TITLES})\.? \p{{Lu}}[\p{{L}}'’-]{{1,40}}+(?: \p{{Lu}}[\p{{L}}'’-]{{1,40}}+)?",
+    "name": rf"(?:{_TITLES})\.? {_WORD}(?: {_WORD})?",
 }
 #: Entities start where no word, number or address goes on.
 ANY = r"(?<![\w.%+-])(?:" + "|".join(PATTERNS.values()) + ")"
@@ -141,9 +144,24 @@ def draw_surrogates(values: DataFrame, key: str) -> DataFrame:
     return out
 
 
+def _bare_names(found: Column, drawn: Column) -> Column:
+    """A map from the full names and surnames of titled persons to those of their surrogates."""
+    def parts(value: Column, surrogate: Column) -> Column:
+        words, others = F.split(value, " "), F.split(surrogate, " ")
+        pair = lambda at: F.struct(F.array_join(F.slice(words, at, F.size(words) - at + 1), " ").alias("key"),
+                                   F.array_join(F.slice(others, at, F.size(others) - at + 1), " ").alias("value"))
+        return F.when(value.rlike(f"^{PATTERNS['name']}$"), F.array(pair(F.lit(2)), pair(F.size(words)))).otherwise(F.array())
+
+    pairs = F.flatten(F.zip_with(found, drawn, parts))
+    # Of persons with the same surname, the first one has it.
+    names = F.array_distinct(F.transform(pairs, lambda p: p["key"]))
+    return F.map_from_arrays(names, F.transform(names, lambda n: F.filter(pairs, lambda p: p["key"] == n)[0]["value"]))
+
+
 def replace_entities(documents: DataFrame, id: str = "doc_id", text: str = "text", key: str = "surrogates") -> DataFrame:
     """The documents with surrogates in ``text``, and ``n_replaced``, their number.
 
+    A person found by a title is also replaced where the text has the full name or surname alone.
     Null and empty texts stay as they are. ``key`` should be secret: whoever has it can
     test guesses of an entity. An existing column ``n_replaced`` is replaced.
     """
@@ -157,8 +175,19 @@ def replace_entities(documents: DataFrame, id: str = "doc_id", text: str = "text
     replaced = (mentions.join(drawn, "value").groupBy("_id")
                 .agg(F.array_sort(F.collect_set(F.struct("_at", "surrogate"))).alias("_drawn")))
     pieces = F.split(F.col(text), ANY, -1)
-    joined = F.array_join(F.zip_with(pieces, F.col("_drawn.surrogate"), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    changed = some.where(F.size("_found") > 0).join(replaced, "_id").withColumn(text, joined)
+    weave = lambda pieces, others: F.array_join(F.zip_with(pieces, others, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+    changed = (some.where(F.size("_found") > 0).join(replaced, "_id").withColumn("_pieces", pieces)
+               .withColumn("_names", _bare_names(F.col("_found"), F.col("_drawn.surrogate"))))
+    # Longer names first, so that a full name isn't taken for its surname.
+    names = F.array_sort(F.map_keys("_names"), lambda a, b: F.length(b) - F.length(a))
+    changed = changed.withColumn("_any", F.when(F.size("_names") > 0, F.concat(
+        F.lit(r"(?<![\p{L}\p{N}_])(?:"), F.array_join(names, "|"), F.lit(r")(?![\p{L}\p{N}_])"))))
+    bare = lambda piece: F.regexp_extract_all(piece, F.col("_any"), F.lit(0))
+    named = lambda piece: weave(F.split(piece, F.col("_any"), -1), F.transform(bare(piece), lambda n: F.col("_names")[n]))
+    n_bare = F.aggregate("_pieces", F.lit(0), lambda n, piece: n + F.size(bare(piece)))
+    has = F.col("_any").isNotNull()
+    changed = (changed.withColumn("_n", F.size("_found") + F.when(has, n_bare).otherwise(0))
+               .withColumn(text, weave(F.when(has, F.transform("_pieces", named)).otherwise(F.col("_pieces")), F.col("_drawn.surrogate"))))
     return (documents.where(~hinted).withColumn("n_replaced", F.lit(0))
             .unionByName(some.where(F.size("_found") == 0).select(*documents.columns, F.lit(0).alias("n_replaced")))
-            .unionByName(changed.select(*documents.columns, F.size("_found").alias("n_replaced"))))
+            .unionByName(changed.select(*documents.columns, F.col("_n").alias("n_replaced"))))

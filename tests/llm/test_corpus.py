@@ -254,6 +254,17 @@ def test_more_names_than_short_surrogates(spark, monkeypatch):
     assert len({r.surrogate for r in surrogates.draw_surrogates(names, "key").collect()}) == 26
 
 
+def test_names_without_title(spark):
+    # Invented persons.
+    text = "Ada Stone came. Mrs Ada Stone's car is old; Stone sold it, said Mr O'Hara. Stones stay, O'Hara too."
+    out = surrogates.replace_entities(spark.createDataFrame([(1, text), (2, "Stone 7")], "doc_id long, text string")).collect()
+    out = {r.doc_id: r for r in out}
+    given, last, other = re.search(r"Mrs (\w+) (\w+)'s car.* Mr (\w+)\.", out[1].text).groups()
+    assert out[1].text == (f"{given} {last} came. Mrs {given} {last}'s car is old; {last} sold it, said Mr {other}. "
+                           f"Stones stay, {other} too.")
+    assert out[1].n_replaced == 5 and "Stone" not in (last, other) and out[2].text == "Stone 7"
+
+
 def test_empty_tables(none):
     for run in (byte_repeats.cut_repeats, passages.drop_passages, lines.drop_lines, near_copies.find_near_copies,
                 quality.judge, surrogates.replace_entities):

@@ -31,12 +31,17 @@ PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+)+",
     "secret": r"(?<=[=:][ \"']{0,3})(?<=(?i:password|passwd|secret|token|api_key)\s{0,2}[=:]\s{0,2}[\"']?)[A-Za-z0-9_+/-]{8,}+"
               rf"|{_HEXADECIMAL}(?![A-Za-z0-9])",
-    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)",
+    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
+             r"|\+\d{1,3}(?:[ ./()-]{0,3}\d){7,12}(?!\w)"
+             # With a leading 0, but no date.
+             r"|(?!\d\d[./-]\d\d[./-]\d{4}(?!\d))\(?0\d(?:[ ./()-]{0,2}\d){7,10}(?!\w)",
     "ip": r"(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)",
     "card": r"\d(?:[ -]?\d){12,18}(?!\w)",
     "account": r"[A-Z]{2}\d{2}[A-Z0-9]{8,30}(?!\w)",
     "name": rf"(?:{_TITLES})\.? {_WORD}(?: {_WORD})?",
 }
+#: What stays of a phone number: the country code, or a leading 0.
+_PREFIX = r"^(?:\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})|\(?0)?"
 #: Entities start where no word, number or address goes on.
 ANY = r"(?<![\w.%+-])(?:" + "|".join(PATTERNS.values()) + ")"
 #: What every entity has; most texts have none of it and are spared the patterns.
@@ -108,7 +113,7 @@ def _surrogate(kind: Column, value: Column, seed: Column, attempt: int) -> Colum
     return (F.when(kind == "email", F.concat(_same_format(F.substring_index(value, "@", 1), seed), domain))
             .when(kind == "ip", F.concat_ws(".", F.lit("10"), octet(1), octet(2), octet(3)))
             .when(kind == "card", _card(value, seed))
-            .when(kind == "phone", F.concat(F.regexp_extract(value, r"^(\+\d+)?", 0), _same_format(F.regexp_replace(value, r"^\+\d+", ""), seed)))
+            .when(kind == "phone", F.concat(F.regexp_extract(value, _PREFIX, 0), _same_format(F.regexp_replace(value, _PREFIX, ""), seed)))
             .when(kind == "account", _same_format(value, seed, 2))
             .when(kind == "name", _name(value, seed, attempt))
             .otherwise(_same_format(value, seed)))

@@ -265,6 +265,18 @@ def test_names_without_title(spark):
     assert out[1].n_replaced == 5 and "Stone" not in (last, other) and out[2].text == "Stone 7"
 
 
+def test_phone_numbers_of_other_countries(spark):
+    # Made-up numbers.
+    numbers = ["+49 30 1234567", "+33 1 23 45 67 89", "+44 20 7946 0958", "+34912345678", "030 1234567", "01 23 45 67 89", "(020) 7946 0958"]
+    rows = [(i, f"Call {n}, please") for i, n in enumerate(numbers)] + [(99, "On 01.02.2024, or 03/04/2025 10:30")]
+    out = {r.doc_id: r for r in surrogates.replace_entities(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, n in enumerate(numbers):
+        new = out[i].text[5:-8]
+        assert out[i].n_replaced == 1 and new != n and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", n)
+        assert new[:3] == n[:3] if n[0] == "+" else new.lstrip("(")[0] == "0"
+    assert out[99].text == rows[-1][1]
+
+
 def test_empty_tables(none):
     for run in (byte_repeats.cut_repeats, passages.drop_passages, lines.drop_lines, near_copies.find_near_copies,
                 quality.judge, surrogates.replace_entities):

@@ -85,7 +85,7 @@ def _scan(grams) -> Column:
         for batch in texts:
             found = [table.find(block) for block in T.blocks(batch)]
             counts, hits, n_hits, items = zip(*found, strict=True) if found else ([], [], [], [])
-            names = [sorted(table.items[i] for i in own) for part in items for own in part]
+            names = [sorted({table.items[i] for i in own} - {None}) for part in items for own in part]
             join = lambda parts: np.concatenate(parts) if parts else np.zeros(0, np.int64)
             yield pa.StructArray.from_arrays(
                 [pa.array(join(counts), pa.int64()), T.lists(join(hits), join(n_hits), pa.int32()),
@@ -98,7 +98,8 @@ def find_benchmark(documents: DataFrame, benchmark: DataFrame, text: str = "text
                    item: str = "item_id", item_text: str = "text", n: int = 10,
                    max_broadcast_bytes: int = 32 << 20) -> DataFrame:
     """Add ``contamination``: ``n_words``, ``hit`` (indices of words inside a
-    benchmark n-gram) and ``items`` (ids of the items found, sorted).
+    benchmark n-gram) and ``items`` (distinct ids of the items found, sorted).
+    Texts of items without an id are searched, too, but not listed.
 
     Words are runs of digits, letters and non-ASCII characters, compared
     without case of A-Z. An item with fewer than ``n`` words is one n-gram; an
@@ -107,7 +108,7 @@ def find_benchmark(documents: DataFrame, benchmark: DataFrame, text: str = "text
     """
     spark = documents.sparkSession
     items = benchmark.select(F.col(item).cast("string").alias("item"),
-                             F.col(item_text).alias("text")).where("item is not null and text is not null")
+                             F.col(item_text).alias("text")).where("text is not null")
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     slices = -(-size // max_broadcast_bytes) or 1
     found = documents

@@ -277,6 +277,16 @@ def test_phone_numbers_of_other_countries(spark):
     assert out[99].text == rows[-1][1]
 
 
+def test_benchmark_ids(spark, docs):
+    rows = [(None, "ab ab ab"), (7, "shared line"), (7, "of text here")]
+    items = spark.createDataFrame(rows, "item_id int, text string")
+    for limit in (1 << 20, 12):  # in one scan and in several
+        found = decontamination.find_benchmark(docs, items, max_broadcast_bytes=limit)
+        found = {r.doc_id: r.contamination for r in found.collect()}
+        assert len(found[11]["hit"]) == 3000 and found[11]["items"] == []
+        assert found[9]["items"] == ["7"]
+
+
 def test_empty_tables(none):
     for run in (byte_repeats.cut_repeats, passages.drop_passages, lines.drop_lines, near_copies.find_near_copies,
                 quality.judge, surrogates.replace_entities):

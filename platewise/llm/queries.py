@@ -7,12 +7,17 @@ that runs can be compared without moving texts.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.llm import (
+    archives,
     byte_repeats,
     decontamination,
+    divergence,
+    fill_in_middle,
     lines,
     mixing,
     near_copies,
@@ -22,6 +27,7 @@ from platewise.llm import (
     surrogates,
     toxicity,
 )
+from platewise.session import storage_root
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -94,3 +100,24 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
                         F.size("contamination.items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("contamination.items", ","), 256).alias("items_sha256"),
                         (F.size("contamination.hit") > 0).alias("contaminated"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the word frequencies of sources are apart, and the words that mark each source."""
+    return divergence.audit(_table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages as read back from web archives, with the page whose content repeated ones refer to."""
+    path = f"{storage_root(spark)}/llm/archives-{uuid.uuid4().hex}"
+    archives.write_pages(_table(spark, folder, "pages"), path)
+    return archives.read_pages(spark, path, payload=False).select(
+        F.col("id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"),
+        F.col("refers_to_id").cast("long").alias("refers_to"), F.col("uri").alias("url"))
+
+
+def middle_last_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Texts rearranged for filling in the middle, with checksums of the new and the restored text."""
+    made = fill_in_middle.rearrange(_table(spark, folder, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", fill_in_middle.digest_of().alias("output_sha256"),
+                       fill_in_middle.digest_of(form="form").alias("restored_sha256"))

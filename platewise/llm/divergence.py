@@ -29,7 +29,7 @@ from platewise.llm.store import store
 
 SCALE, SMOOTHING = 1000 ** 3, 5
 #: Words of a block, and sources compared at once.
-BLOCK_WORDS, GROUP_SOURCES = 4096, 64
+BLOCK_WORDS, GROUP_SOURCES = 1024, 64
 
 #: All ASCII characters but letters; A-Z count as a-z.
 _CODES = T.byte_codes(bytes([*range(0x00, 0x61), *range(0x7B, 0x80)]), lower=True)
@@ -41,7 +41,7 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences and documents of each word by language and source; a row without a
     word for each language and source."""
     for batch in batches:
-        for block in T.blocks(batch.column("text"), 1 << 23):
+        for block in T.blocks(batch.column("text"), 1 << 22):
             words, n = T.words(block, _CODES), len(block)
             sizes = words.ends - words.starts
             found = T.strings(_LOWER[block.data[T.ranges(words.starts, sizes)]], sizes).dictionary_encode()
@@ -182,7 +182,8 @@ def audit(documents: DataFrame, text: str = "text", lang: str = "lang", source:
     halves = (dealt.groupBy("lang", "block", "group_a", "group_b")
               .applyInArrow(_compare, "lang string, source string, item string, value bigint")
               .groupBy("lang", F.least("source", "item").alias("source"), F.greatest("source", "item").alias("item")).agg(F.sum("value").alias("value")))
-    pairs = halves.unionByName(halves.select("lang", F.col("item").alias("source"), F.col("source").alias("item"), "value"))
+    both = F.array(F.struct("source", "item"), F.struct(F.col("item").alias("source"), F.col("source").alias("item")))
+    pairs = halves.select("lang", "value", F.explode(both).alias("pair")).select("lang", "pair.*", "value")
 
     more = (_share(F.col("count"), F.col("total"), F.col("words")) - _share(F.col("lang_count"), F.col("lang_total"), F.col("words"))).cast("long")
     terms = (counted.where("count > 0").join(sources, ["lang", "source"])

@@ -139,7 +139,7 @@ STORED = {
 }
 
 
-def _together(jobs: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+def together(jobs: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
     """Run independent writes as concurrent Spark jobs from driver threads.
 
     Small tables each leave most executors idle; submitted together, their
@@ -171,10 +171,10 @@ def build(wh: Warehouse, raw: dict[str, DataFrame], as_of: dt.date | str,
         # Stored with the build, so its layers stay a consistent snapshot.
         stagers.pop("orders")
         t["stage_orders"] = wh.write(staged_orders, "stage", "orders")
-    t.update(_together({
+    t.update(together({
         f"stage_{feed}": (lambda f=feed, g=stager: wh.write(g(raw[f]), "stage", f))
         for feed, stager in stagers.items()}))
-    t.update(_together({
+    t.update(together({
         "dim_customer": lambda: wh.write(model.dim_customer(t["stage_customers"], as_of),
                                          "dm", "dim_customer"),
         "dim_restaurant": lambda: wh.write(model.dim_restaurant(t["stage_restaurants"]),
@@ -185,7 +185,7 @@ def build(wh: Warehouse, raw: dict[str, DataFrame], as_of: dt.date | str,
     lines = wh.materialize(model.order_lines(
         t["stage_order_items"], t["stage_orders"], t["dim_customer"], t["dim_restaurant"],
         t["dim_menu_item"]), "order_lines")
-    t.update(_together({
+    t.update(together({
         "fact_order_item": lambda: wh.write(model.fact_order_item(lines), "dm",
                                             "fact_order_item"),
         "prepub_order_item": lambda: wh.write(model.prepub_order_item(lines), "prepub",

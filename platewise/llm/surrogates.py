@@ -12,6 +12,8 @@ Only built-in functions are used. Texts without entities are passed on where the
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ _WORD = r"\p{Lu}(?:\p{L}|['’-](?=\p{L})(?!s(?!\p{L}))){1,40}+"
 
 #: Kinds of entities; where several match, the first wins.
 PATTERNS = {
-    "email": r"[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+)+",
+    "email": r"[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+)++",
     "secret": r"(?<=[=:][ \"']{0,3})(?<=(?i:password|passwd|secret|token|api_key)\s{0,2}[=:]\s{0,2}[\"']?)[A-Za-z0-9_+/-]{8,}+"
               rf"|{_HEXADECIMAL}(?![A-Za-z0-9])",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
@@ -36,6 +38,7 @@ PATTERNS = {
              # With a leading 0, but no date.
              r"|(?!\d\d[./-]\d\d[./-]\d{4}(?!\d))\(?0\d(?:[ ./()-]{0,2}\d){7,10}(?!\w)",
     "ip": r"(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)",
+    "number": r"\d{3}-\d{2}-\d{4}(?![\w-])",
     "card": r"\d(?:[ -]?\d){12,18}(?!\w)",
     "account": r"[A-Z]{2}\d{2}[A-Z0-9]{8,30}(?!\w)",
     "name": rf"(?:{_TITLES})\.? {_WORD}(?: {_WORD})?",
@@ -60,6 +63,10 @@ SYLLABLES = {"latin": "ba den fo gar hel kin lo mar ner os pel ran sel tor ver w
              "cyrillic": "ба ве го дан зо ки лев мар нор ос пет ран сол тур фе хан".split()}
 
 
+#: After so many attempts, surrogates get a character longer each time, so free ones never run out.
+LONGER_FROM = 4
+
+
 def _draw(n: int, *of: Column | int | str) -> Column:
     return F.pmod(F.xxhash64(*[F.lit(x) if isinstance(x, (int, str)) else x for x in of]), F.lit(n)).cast("int")
 
@@ -108,12 +115,12 @@ def _name(value: Column, seed: Column, attempt: int) -> Column:
 
 
 def _surrogate(kind: Column, value: Column, seed: Column, attempt: int) -> Column:
-    domain = F.concat(F.lit("@"), _pick(("mail", "post", "inbox"), seed, 1), _draw(1000, seed, 2).cast("string"), _pick((".example.com", ".example.org", ".example.net"), seed, 3))
-    octet = lambda k: (1 + _draw(254, seed, k)).cast("string")
+    domain = F.concat(F.lit("@"), _pick(("mail", "post", "inbox"), seed, 1), _draw(10 ** min(3 + attempt, 9), seed, 2).cast("string"), _pick((".example.com", ".example.org", ".example.net"), seed, 3))
+    octet = lambda k: (1 + _draw(min(254 + 200 * attempt, 999), seed, k)).cast("string")
+    value = F.concat(value, F.lit("0" * max(0, attempt - LONGER_FROM)))
     return (F.when(kind == "email", F.concat(_same_format(F.substring_index(value, "@", 1), seed), domain))
-            .when(kind == "ip", F.concat_ws(".", F.lit("10"), octet(1), octet(2), octet(3)))
+            .when(kind == "ip", F.concat_ws(".", octet(0) if attempt else F.lit("10"), octet(1), octet(2), octet(3)))
             .when(kind == "card", _card(value, seed))
-            .when(kind == "phone", F.concat(F.regexp_extract(value, _PREFIX, 0), _same_format(F.regexp_replace(value, _PREFIX, ""), seed)))
             .when(kind == "account", _same_format(value, seed, 2))
             .when(kind == "name", _name(value, seed, attempt))
             .otherwise(_same_format(value, seed)))
@@ -127,26 +134,51 @@ def _kind(value: Column) -> Column:
     return F.when(value.rlike(f"^{_HEXADECIMAL}$"), "secret").otherwise(out)
 
 
+def _entity(kind: Column, value: Column) -> Column:
+    """What all spellings of an entity have in common: the digits of a card, and those of a
+    phone number without country code or leading 0."""
+    digits = F.regexp_replace(F.when(kind == "phone", F.regexp_replace(value, _PREFIX, "")).otherwise(value), "[^0-9]", "")
+    return F.when(kind.isin("phone", "card"), digits).otherwise(value)
+
+
+def _spelled(kind: Column, value: Column, surrogate: Column) -> Column:
+    """The digits of a surrogate with the separators and country code of ``value``."""
+    prefix = F.when(kind == "phone", F.regexp_extract(value, _PREFIX, 0)).otherwise("")
+    rest = F.substring(value, F.length(prefix) + 1, F.length(value))
+    n_digits = lambda text: F.length(F.regexp_replace(text, "[^0-9]", ""))
+
+    def digit(c: Column, i: Column) -> Column:
+        return F.when(c.rlike("^[0-9]$"), F.substring(surrogate, n_digits(F.substring(rest, F.lit(1), i + 1)), F.lit(1))).otherwise(c)
+
+    spelled = F.concat(prefix, F.array_join(F.transform(F.split(rest, ""), digit), ""), F.substring(surrogate, n_digits(rest) + 1, F.length(surrogate)))
+    return F.when(kind.isin("phone", "card"), spelled).otherwise(surrogate)
+
+
 def draw_surrogates(values: DataFrame, key: str) -> DataFrame:
-    """``value, surrogate`` for the distinct entities ``value``; no two alike."""
-    known = store(values.distinct().withColumn("kind", _kind(F.col("value"))), "entities")
-    taken, waiting, done, attempt = known.select(F.col("value").alias("surrogate")), known, [], 0
+    """``value, surrogate`` for the distinct entities ``value``; no two entities alike.
+
+    Spellings of a phone or card number have the same digits in their surrogates, too.
+    """
+    spelled = store(values.distinct().withColumn("kind", _kind(F.col("value"))).withColumn("entity", _entity(F.col("kind"), F.col("value"))), "entities")
+    known = spelled.select("kind", F.col("entity").alias("value")).distinct()
+    taken, waiting, done, attempt = known.select("kind", F.col("value").alias("surrogate")), known, [], 0
     while True:
-        seed = F.xxhash64(F.lit(key), F.col("kind"), F.lower("value"), F.lit(attempt))
+        seed = F.sha2(F.concat_ws("\n", F.lit(key), "kind", F.lower("value"), F.lit(str(attempt))), 256)
         drawn = waiting.withColumn("surrogate", _surrogate(F.col("kind"), F.col("value"), seed, attempt))
-        first = F.row_number().over(Window.partitionBy("surrogate").orderBy("value")) == 1
-        drawn = drawn.withColumn("first", first).join(taken.withColumn("used", F.lit(True)), "surrogate", "left")
+        first = F.row_number().over(Window.partitionBy("kind", "surrogate").orderBy("value")) == 1
+        drawn = drawn.withColumn("first", first).join(taken.withColumn("used", F.lit(True)), ["kind", "surrogate"], "left")
         drawn = store(drawn.withColumn("good", F.col("first") & F.col("used").isNull()), "drawn")
-        good = drawn.where("good").select("value", "surrogate")
+        good = drawn.where("good").select("kind", "value", "surrogate")
         done.append(good)
-        waiting = drawn.where("not good").select("value", "kind")
+        waiting = drawn.where("not good").select("kind", "value")
         if not waiting.take(1):
             break
-        taken, attempt = taken.unionByName(good.select("surrogate")), attempt + 1
+        taken, attempt = taken.unionByName(good.select("kind", "surrogate")), attempt + 1
     out = done[0]
     for more in done[1:]:
         out = out.unionByName(more)
-    return out
+    return (spelled.join(out.withColumnRenamed("value", "entity"), ["kind", "entity"])
+            .select("value", _spelled(F.col("kind"), F.col("value"), F.col("surrogate")).alias("surrogate")))
 
 
 def _bare_names(found: Column, drawn: Column) -> Column:
@@ -163,13 +195,16 @@ def _bare_names(found: Column, drawn: Column) -> Column:
     return F.map_from_arrays(names, F.transform(names, lambda n: F.filter(pairs, lambda p: p["key"] == n)[0]["value"]))
 
 
-def replace_entities(documents: DataFrame, id: str = "doc_id", text: str = "text", key: str = "surrogates") -> DataFrame:
+def replace_entities(documents: DataFrame, id: str = "doc_id", text: str = "text", key: str | None = None) -> DataFrame:
     """The documents with surrogates in ``text``, and ``n_replaced``, their number.
 
     A person found by a title is also replaced where the text has the full name or surname alone.
-    Null and empty texts stay as they are. ``key`` should be secret: whoever has it can
-    test guesses of an entity. An existing column ``n_replaced`` is replaced.
+    Null and empty texts stay as they are. Whoever has ``key`` can test guesses of an entity, so
+    keep it secret; without one a new key is made, and results of other runs have other
+    surrogates. An existing column ``n_replaced`` is replaced. The shared folder holds the
+    entities found and the texts that may have some until it is cleared.
     """
+    key = key or secrets.token_hex(16)
     documents = documents.drop("n_replaced")
     found = F.regexp_extract_all(F.col(text), F.lit(f"({ANY})"), F.lit(1))
     hinted = F.coalesce(F.col(text).rlike(_HINT), F.lit(False))

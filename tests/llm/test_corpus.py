@@ -291,3 +291,23 @@ def test_empty_tables(none):
     for run in (byte_repeats.cut_repeats, passages.drop_passages, lines.drop_lines, near_copies.find_near_copies,
                 quality.judge, surrogates.replace_entities):
         assert run(none).count() == 0
+
+
+def test_all_spellings_of_a_number_get_one_surrogate(spark):
+    # Invented numbers.
+    text = "+1 202 555 0143, +1-202-555-0143, (202) 555-0143; 4539 5787 6362 1486 4539578763621486; 123-45-6789"
+    out = surrogates.replace_entities(spark.createDataFrame([(1, text)], "doc_id long, text string"), key="k").first()
+    phones, cards, number = out.text.split("; ")[0].split(", "), *out.text.split("; ")[1:]
+    digits = {re.sub(r"^\+1|\D", "", p) for p in phones}
+    assert len(digits) == 1 and digits != {"2025550143"}
+    assert cards.replace(" ", "")[:16] == cards.replace(" ", "")[16:] and number != "123-45-6789" and out.n_replaced == 6
+
+
+def test_very_long_addresses(spark):
+    out = surrogates.replace_entities(spark.createDataFrame([(1, "x a@b" + ".c" * 20_000 + " y")], "doc_id long, text string")).first()
+    assert out.n_replaced == 1 and len(out.text) < 50
+
+
+def test_surrogates_get_longer_when_all_are_taken(spark):
+    values = spark.range(10 ** 4).selectExpr("concat('1.2.', id div 100, '.', id % 100) value")
+    assert surrogates.draw_surrogates(values, "key").select("surrogate").distinct().count() == 10 ** 4

@@ -154,7 +154,7 @@ def build(wh: Warehouse, raw: dict[str, DataFrame], as_of: dt.date | str,
           staged_orders: DataFrame | None = None) -> Built:
     """Run the whole batch build and store every layer.
 
-    Order: stage the five feeds (orders validated, then the newest valid
+    Order: store the raw feeds and stage them (orders validated, then the newest valid
     version kept); customer dimension initialized as current from ``as_of``
     and restaurant dimension, then menu items pointing at restaurants; then
     one join of lines, orders, current customers, restaurants and items,
@@ -167,13 +167,14 @@ def build(wh: Warehouse, raw: dict[str, DataFrame], as_of: dt.date | str,
     """
     t: dict[str, DataFrame] = {}
     stagers = dict(cleanse.STAGERS)
+    loads = {f"raw_{feed}": (lambda f=feed: wh.write(raw[f], "raw", f)) for feed in raw}
     if staged_orders is not None:
         # Stored with the build, so its layers stay a consistent snapshot.
         stagers.pop("orders")
         t["stage_orders"] = wh.write(staged_orders, "stage", "orders")
     t.update(together({
         f"stage_{feed}": (lambda f=feed, g=stager: wh.write(g(raw[f]), "stage", f))
-        for feed, stager in stagers.items()}))
+        for feed, stager in stagers.items()} | loads))
     t.update(together({
         "dim_customer": lambda: wh.write(model.dim_customer(t["stage_customers"], as_of),
                                          "dm", "dim_customer"),

@@ -16,6 +16,7 @@ import copy
 import json
 import uuid
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,14 +56,12 @@ class Ledger:
 
     def read(self, folders: list[dict], schema: dict) -> DataFrame:
         """The rows in ``folders``, which a state lists, without files that were replaced."""
-        kind = StructType.fromJson(schema)
+        reader = self.spark.read.schema(StructType.fromJson(schema))
         whole = [f"{self.base}/{f['path']}" for f in folders if not f.get("without")]
-        out = self.spark.read.schema(kind).parquet(*whole) if whole else self.spark.createDataFrame([], kind)
-        for f in folders:
-            if f.get("without"):
-                rest = self.spark.read.schema(kind).parquet(f"{self.base}/{f['path']}")
-                out = out.unionByName(rest.where(~F.col("_metadata.file_name").isin(f["without"])))
-        return out
+        parts = [reader.parquet(*whole)] if whole else []
+        parts += [reader.parquet(f"{self.base}/{f['path']}").where(~F.col("_metadata.file_name").isin(f["without"]))
+                  for f in folders if f.get("without")]
+        return reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], StructType.fromJson(schema))
 
     def purge(self) -> list[str]:
         """Remove folders and files that the newest commit doesn't need.

@@ -3,11 +3,12 @@
 import pytest
 
 from helpers import bag, duck, rows
-from platewise.plans import analytics, checks, history, landing, reporting, staging, warehouse
+from platewise.plans import (analytics, checks, dated, history, landing, lasting, repair, reporting,
+                             staging, trends, warehouse)
 from platewise.sources import landed
 
 RAW = ["raw_customers", "raw_restaurants", "raw_menu_items", "raw_orders", "raw_order_items",
-       "customer_snapshots", "landed_lines"]
+       "customer_snapshots", "landed_lines", "late_landed_lines"]
 
 CASES = [
     (warehouse.build_warehouse, warehouse.BUILD_WAREHOUSE_SQL),
@@ -70,6 +71,13 @@ CASES = [
     (checks.dq_amount_mismatch, checks.DQ_AMOUNT_MISMATCH_SQL),
     (checks.dq_scorecard, history.DQ_SCORECARD_SQL),
     (analytics.publish_by_month, analytics.PUBLISH_BY_MONTH_SQL),
+    (lasting.incremental_refresh, lasting.INCREMENTAL_REFRESH_SQL),
+    (lasting.landed_file_registry, lasting.LANDED_FILE_REGISTRY_SQL),
+    (lasting.publish_changes, lasting.PUBLISH_CHANGES_SQL),
+    (dated.load_facts_with_history, dated.LOAD_FACTS_WITH_HISTORY_SQL),
+    (dated.load_waiting_lines, dated.LOAD_WAITING_LINES_SQL),
+    (trends.revenue_restatement, trends.REVENUE_RESTATEMENT_SQL),
+    (trends.customer_cohort_retention, trends.CUSTOMER_COHORT_RETENTION_SQL),
 ]
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from platewise import schemas as S
 from platewise.operators import model, scd2
 from platewise.plans.history import KEY, SK, SNAPSHOT_DATES, TRACKED, history_sql, snapshot_dates, staged_snapshot
-from platewise.plans.lasting import FACT, PREPUB, PUB, join_lines, stage_rows
+from platewise.plans.lasting import FACT, PREPUB, PUB, join_lines, stage_rows, store_raw
 from platewise.plans.warehouse import DEFAULT_AS_OF, STAGED_SQL, warehouse_for
 from platewise.sources.ledger import Change, Ledger
 from platewise.sources.tables import RAW_TABLES, read_raw, read_table
@@ -96,7 +96,7 @@ def _loaded(spark: SparkSession, inputs: str, as_of: dt.date | str, hold: bool)
     ledger = Ledger(spark, wh.base)
     if not ledger.has(CUSTOMERS):
         change = ledger.change()
-        stage_rows(change, read_raw(spark, inputs), as_of)
+        stage_rows(change, store_raw(change, read_raw(spark, inputs)), as_of)
         change.commit()
     load_by_date(ledger, read_table(spark, inputs, "customer_snapshots", S.CUSTOMER_SNAPSHOTS), hold)
     if ledger.state["notes"].get("published") != len(ledger.state["notes"]["loaded"]):

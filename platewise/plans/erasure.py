@@ -17,7 +17,7 @@ from platewise import schemas as S
 from platewise.operators.cleanse import update_where
 from platewise.plans.dated import CUSTOMERS, merge_snapshot
 from platewise.plans.history import snapshot_dates
-from platewise.plans.lasting import add_rows
+from platewise.plans.lasting import add_rows, store_raw
 from platewise.plans.warehouse import DEFAULT_AS_OF
 from platewise.session import storage_root
 from platewise.sources.ledger import Ledger
@@ -59,7 +59,7 @@ def erase_customers(spark: SparkSession, inputs: str, who: Column | None = None)
     from a warehouse of its own, with all snapshots merged."""
     ledger = Ledger(spark, f"{storage_root(spark)}/platewise/erasure-{uuid.uuid4().hex}")
     change = ledger.change()
-    add_rows(change, read_raw(spark, inputs), DEFAULT_AS_OF)
+    add_rows(change, store_raw(change, read_raw(spark, inputs)), DEFAULT_AS_OF)
     change.commit()
     snapshots = read_table(spark, inputs, "customer_snapshots", S.CUSTOMER_SNAPSHOTS)
     for day in snapshot_dates(snapshots):

@@ -146,11 +146,11 @@ def scd2_targeted_change(spark: SparkSession, inputs: str, ids: Column | None =
     return dim.select(*S.names(S.DIM_CUSTOMER))
 
 
-def scd2_expire_first_snapshot(spark: SparkSession, inputs: str) -> DataFrame:
-    """The initial dimension with the first snapshot's changes closed, before inserts."""
+def scd2_expire_first_snapshot(spark: SparkSession, inputs: str, day: dt.date | None = None) -> DataFrame:
+    """The initial dimension with the changes of a snapshot closed (the first, or that of ``day``), before inserts."""
     initial = built(spark, inputs, DEFAULT_AS_OF)["dim_customer"]
     snaps = read_table(spark, inputs, "customer_snapshots", S.CUSTOMER_SNAPSHOTS)
-    day = snapshot_dates(snaps)[0]
+    day = day or snapshot_dates(snaps)[0]
     return scd2.scd2_expire(initial, staged_snapshot(snaps, day), KEY, TRACKED, day) \
         .select(*S.names(S.DIM_CUSTOMER))
 

@@ -125,14 +125,16 @@ class Change:
         self.state["tables"][name]["folders"] = kept
         return self.add(name, df, part)
 
-    def replace_parts(self, name: str, df: DataFrame, by: str, parts: Iterable[str]) -> None:
-        """Put rows in place of ``parts``; a row's part is the text of column ``by``, which isn't stored."""
+    def replace_parts(self, name: str, df: DataFrame, by: str, parts: Iterable[str] = ()) -> DataFrame:
+        """Put rows in place of ``parts`` and return them as stored; a row's part is the text of
+        column ``by``, which isn't. Without ``parts``, rows are appended to theirs."""
         # Rows of a part lie together, so a part has few files, but large ones are split.
         path, old = self._write(name, df.hint("rebalance", by), by), set(parts)
         entry = self._entry(name, df.drop(by))
         new = [{"path": f"{path}/{folder}", "part": folder.partition("=")[2]}
                for folder in fs.list_dirs(self.ledger.spark, f"{self.ledger.base}/{path}") if "=" in folder]
         entry["folders"] = [f for f in entry["folders"] if f["part"] not in old] + new
+        return self.ledger.read(new, entry["schema"])
 
     def add_keyed(self, name: str, df: DataFrame, key: str, part: str | None = None) -> DataFrame:
         """``add`` with a new surrogate key in front; no key is ever given twice."""

@@ -37,7 +37,7 @@ def ledger(spark):
 @pytest.fixture()
 def loaded(spark, ledger):
     change = ledger.change()
-    lasting.add_rows(change, feeds(spark), "2026-01-01")
+    lasting.add_rows(change, lasting.store_raw(change, feeds(spark)), "2026-01-01")
     change.commit()
     return ledger
 
@@ -91,6 +91,20 @@ def test_known_files_are_never_loaded_again(spark, loaded):
     assert got == {"c1.csv": (1, T1, 2, 1, 0), "c2.csv": (2, T1, 0, 1, 0)}
 
 
+def test_withdrawn_files_stay_away(spark, loaded):
+    first = published(loaded)
+    good = landed(spark, ("orders/20270101/o.csv", T1, ["1,C1,R1,2026-01-05,9.00,CONFIRMED,2026-03-01 10:00:00"]))
+    wrong = landed(spark, ("orders/20270102/o.csv", T2, ["1,C1,R1,2026-01-05,9.00,CANCELLED,2026-04-01 10:00:00", "bad"]),
+                   ("customers/20270102/c.csv", T2, ["C3,Cy,Z"]))
+    lasting.deliver(loaded, good, "one")
+    then = published(loaded)
+    lasting.deliver(loaded, wrong, "two")
+    assert published(loaded) != then != first
+    assert lasting.withdraw(loaded, "20270102") and published(loaded) == then and loaded.table(lasting.BAD).count() == 0
+    assert not lasting.withdraw(loaded, "20270102") and not lasting.withdraw(loaded, "20270103")
+    assert not lasting.deliver(loaded, wrong, "two") and published(loaded) == then
+
+
 def test_only_concerned_months_are_written(spark, loaded):
     before = {f["part"]: f["path"] for f in loaded.state["tables"][lasting.PUB]["folders"]}
     lasting.deliver(loaded, landed(spark, ("orders/20270101/o.csv", T1, ["2,C1,R1,2026-02-05,9.00,DELIVERED,2026-03-01 10:00:00"])), "one")
@@ -110,7 +124,7 @@ def test_changes_lead_from_one_state_to_the_next(spark, loaded):
 
 def test_lines_keep_the_names_of_their_time(spark, ledger):
     change = ledger.change()
-    lasting.stage_rows(change, feeds(spark), "2026-01-01")
+    lasting.stage_rows(change, lasting.store_raw(change, feeds(spark)), "2026-01-01")
     change.commit()
     snaps = spark.createDataFrame([(d("2026-02-01"), "C2", "Beau", "Y"), (d("2026-03-01"), "C3", "Cy", "Z")], S.CUSTOMER_SNAPSHOTS)
     dated.load_by_date(ledger, snaps.where("snapshot_date < '2026-03-01'"), hold=True)

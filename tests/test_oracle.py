@@ -11,6 +11,11 @@ RAW = ["raw_customers", "raw_restaurants", "raw_menu_items", "raw_orders", "raw_
        "customer_snapshots", "landed_lines", "late_landed_lines"]
 
 CASES = [
+    (staging.raw_orders, "SELECT * FROM raw_orders"),
+    (staging.raw_customers, "SELECT * FROM raw_customers"),
+    (staging.raw_restaurants, "SELECT * FROM raw_restaurants"),
+    (staging.raw_menu_items, "SELECT * FROM raw_menu_items"),
+    (staging.raw_order_items, "SELECT * FROM raw_order_items"),
     (warehouse.build_warehouse, warehouse.BUILD_WAREHOUSE_SQL),
     (staging.pub_order_item, warehouse.BUILD_WAREHOUSE_SQL),
     (staging.stage_orders, staging.STAGE_ORDERS_SQL),
@@ -73,6 +78,7 @@ CASES = [
     (analytics.publish_by_month, analytics.PUBLISH_BY_MONTH_SQL),
     (lasting.incremental_refresh, lasting.INCREMENTAL_REFRESH_SQL),
     (lasting.landed_file_registry, lasting.LANDED_FILE_REGISTRY_SQL),
+    (lasting.withdraw_landed_files, lasting.WITHDRAW_LANDED_FILES_SQL),
     (lasting.publish_changes, lasting.PUBLISH_CHANGES_SQL),
     (dated.load_facts_with_history, dated.LOAD_FACTS_WITH_HISTORY_SQL),
     (dated.load_waiting_lines, dated.LOAD_WAITING_LINES_SQL),

@@ -212,100 +212,6 @@ class HourlyCounts:
         compact_log(self.spark, self.path, ["window_start", "status"], HOURLY)
 
 
-# Running units per restaurant with retraction -----------------------------
-
-ORDER_EVENT = S.ddl("kind string, order_id string, customer_id string, restaurant_id string, "
-                    "order_date date, total_amount decimal(10,2), status string, "
-                    "last_updated_timestamp timestamp_ntz, order_item_id string, "
-                    "menu_item_id string, quantity bigint, unit_price decimal(10,2), "
-                    "discount_amount decimal(10,2)")
-CONTRIB = S.ddl("order_id string, restaurant_id string, restaurant_name string, "
-                "quantity bigint")
-
-
-def as_events(orders: DataFrame | None, lines: DataFrame | None) -> DataFrame:
-    """Tag order versions and order lines as one event stream."""
-    parts = []
-    names = S.names(ORDER_EVENT)
-    if orders is not None:
-        parts.append(orders.select(F.lit("order").alias("kind"), *[
-            F.col(c) if c in orders.columns else F.lit(None).cast(t).alias(c)
-            for c, t in ((f.name, f.dataType) for f in ORDER_EVENT.fields[1:])]))
-    if lines is not None:
-        parts.append(lines.select(F.lit("line").alias("kind"), *[
-            F.col(c) if c in lines.columns else F.lit(None).cast(t).alias(c)
-            for c, t in ((f.name, f.dataType) for f in ORDER_EVENT.fields[1:])]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*names)
-
-
-class LiveRestaurantUnits:
-    """Units per restaurant kept current as orders, lines and new versions arrive.
-
-    Valid order versions and lines are appended to stored logs. For each order
-    touched by a batch, its contribution (units per restaurant, zero once its
-    newest valid version is CANCELLED) is recomputed from the logs and written
-    to a contribution log; the result sums the newest contribution of every
-    order. Recomputing per order is what retracts units.
-    """
-
-    def __init__(self, spark: SparkSession, base: str, customers: DataFrame,
-                 restaurants: DataFrame, menu_items: DataFrame):
-        self.spark = spark
-        self.orders = f"{base}/stage/live_orders_log"
-        self.lines = f"{base}/stage/live_lines_log"
-        self.contrib = f"{base}/pub/live_contributions"
-        self.customers = cleanse.stage_customers(customers).select("customer_id")
-        self.restaurants = cleanse.stage_restaurants(restaurants)
-        menu = cleanse.stage_menu_items(menu_items)
-        self.menu = menu.join(self.restaurants.select("restaurant_id"), "restaurant_id") \
-            .select("menu_item_id")
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        orders = cleanse.stage_orders(batch.where(F.col("kind") == "order")
-                                      .select(*S.names(S.ORDERS)))
-        lines = cleanse.stage_order_items(batch.where(F.col("kind") == "line")
-                                          .select(*S.names(S.ORDER_ITEMS)))
-        write_batch(orders, self.orders, batch_id)
-        write_batch(lines, self.lines, batch_id)
-        touched = batch.select("order_id").where(F.col("order_id").isNotNull()).distinct()
-        all_orders = read_batches(self.spark, self.orders, S.ORDERS) \
-            .where(F.col("batch") <= batch_id).drop("batch")
-        all_lines = read_batches(self.spark, self.lines, S.ORDER_ITEMS) \
-            .where(F.col("batch") <= batch_id).drop("batch")
-        best = cleanse.stage_orders(all_orders.join(touched, "order_id", "left_semi"))
-        its = all_lines.join(touched, "order_id", "left_semi")
-        rest = self.restaurants.select("restaurant_id", "restaurant_name")
-        joined = (its.join(best, "order_id").join(self.customers, "customer_id")
-                  .join(rest, "restaurant_id").join(self.menu, "menu_item_id"))
-        units = (joined.where(F.col("status") != "CANCELLED")
-                 .groupBy("order_id", "restaurant_id", "restaurant_name")
-                 .agg(F.sum("quantity").alias("quantity")))
-        # An order whose lines no longer count still writes a zero row, so its
-        # earlier contribution is replaced.
-        zero = touched.select("order_id", F.lit(None).cast("string").alias("restaurant_id"),
-                              F.lit(None).cast("string").alias("restaurant_name"),
-                              F.lit(0).cast("long").alias("quantity"))
-        write_batch(units.unionByName(zero), self.contrib, batch_id)
-
-    def run(self, stream: DataFrame, checkpoint: str) -> None:
-        q = (stream.writeStream.foreachBatch(self.process)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-        q.awaitTermination()
-
-    def result(self) -> DataFrame:
-        log = read_batches(self.spark, self.contrib, CONTRIB)
-        newest = log.groupBy("order_id").agg(F.max("batch").alias("batch"))
-        cur = log.join(newest, ["order_id", "batch"], "left_semi")
-        return (cur.where(F.col("restaurant_id").isNotNull())
-                .groupBy("restaurant_id", "restaurant_name")
-                .agg(F.sum("quantity").alias("total_quantity_ordered"))
-                .where(F.col("total_quantity_ordered") > 0))
-
-
-
 # Reference SQL (DuckDB) for what the streams hold once the whole feed is read.
 DISTINCT_ORDER_LINES_SQL = "SELECT DISTINCT * FROM raw_order_items"
 

@@ -4,8 +4,9 @@ import pytest
 
 from helpers import bag, duck, rows
 from platewise.plans import (analytics, checks, dated, history, landing, lasting, repair, reporting,
-                             staging, trends, warehouse)
+                             staging, streams, trends, warehouse)
 from platewise.sources import landed
+from platewise.streaming import jobs as stream_jobs
 
 RAW = ["raw_customers", "raw_restaurants", "raw_menu_items", "raw_orders", "raw_order_items",
        "customer_snapshots", "landed_lines", "late_landed_lines"]
@@ -84,6 +85,12 @@ CASES = [
     (dated.load_waiting_lines, dated.LOAD_WAITING_LINES_SQL),
     (trends.revenue_restatement, trends.REVENUE_RESTATEMENT_SQL),
     (trends.customer_cohort_retention, trends.CUSTOMER_COHORT_RETENTION_SQL),
+    (streams.stream_landed_orders, landed.LOAD_LANDED_ORDERS_SQL),
+    (streams.stream_latest_orders, staging.STAGE_ORDERS_SQL),
+    (streams.stream_dedup_order_lines, stream_jobs.DISTINCT_ORDER_LINES_SQL),
+    (streams.stream_hourly_status_counts, stream_jobs.HOURLY_STATUS_COUNTS_SQL),
+    (streams.stream_published_lines, warehouse.BUILD_WAREHOUSE_SQL),
+    (streams.stream_live_restaurant_quantity, reporting.MOST_ORDERED_RESTAURANTS_SQL),
 ]
 
 

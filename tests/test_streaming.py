@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from helpers import D, bag, d, rows, ts
 from platewise import schemas as S
-from platewise.operators import cleanse
+from platewise.operators import cleanse, model
 from platewise.session import storage_root
 from platewise.streaming import jobs as J
+from platewise.streaming import orders as O
 
 
 def _drop(spark, df, folder, i):
@@ -109,20 +110,48 @@ def test_live_units_retract_cancelled_orders(spark, scratch):
     menu = spark.createDataFrame([("M1", "m", "R1", "Thai", D("2.00"))], S.MENU_ITEMS)
     lines = [("L1", "1", "M1", 3, D("2.00"), D("0.00")), ("L2", "2", "M1", 4, D("2.00"),
                                                            D("0.00"))]
-    job = J.LiveRestaurantUnits(spark, base, cust, rest, menu)
+    job = O.LiveRestaurantUnits(spark, base, cust, rest, menu)
     _drop(spark, spark.createDataFrame(lines, S.ORDER_ITEMS), l_dir, 0)
     _drop(spark, spark.createDataFrame(ORDERS[:2] + ORDERS[4:5], S.ORDERS), o_dir, 0)
-    events = J.as_events(_stream(spark, o_dir, S.ORDERS), _stream(spark, l_dir, S.ORDER_ITEMS))
+    events = O.as_events(_stream(spark, o_dir, S.ORDERS), _stream(spark, l_dir, S.ORDER_ITEMS))
     job.run(events, f"{base}/ck")
     assert [tuple(r) for r in job.result().collect()] == [("R1", "Rn", 7)]
     # The late cancellation of order 2 retracts its units.
     _drop(spark, spark.createDataFrame(ORDERS[3:4], S.ORDERS), o_dir, 1)
-    events = J.as_events(_stream(spark, o_dir, S.ORDERS), _stream(spark, l_dir, S.ORDER_ITEMS))
+    events = O.as_events(_stream(spark, o_dir, S.ORDERS), _stream(spark, l_dir, S.ORDER_ITEMS))
     job.run(events, f"{base}/ck")
     assert [tuple(r) for r in job.result().collect()] == [("R1", "Rn", 3)]
     assert job.result().where(F.col("total_quantity_ordered") <= 0).count() == 0
 
 
+def test_published_lines_follow_their_orders_in_any_order(spark, scratch):
+    """However the two feeds are cut and mixed, the end equals a build from all rows."""
+    cust = spark.createDataFrame([("C1", "A", "X"), ("C2", "B", "Y"), ("C2", "B", "Y")], S.CUSTOMERS)
+    rest = spark.createDataFrame([("R1", "Rn", "Thai", "X", D("4.0"))], S.RESTAURANTS)
+    menu = spark.createDataFrame([("M1", "m", "R1", "Thai", D("2.00")), ("M2", "n", "R9", "Thai", D("2.00"))], S.MENU_ITEMS)
+    lines = [("L1", "1", "M1", 3, D("2.00"), D("0.00")), ("L1", "1", "M1", 3, D("2.00"), D("0.00")),
+             ("L2", "2", "M1", 4, D("2.00"), D("9.00")), ("L3", "1", "M2", 1, D("2.00"), D("0.00")),
+             ("L4", "9", "M1", 1, D("2.00"), D("0.00")), ("L5", "4", "M1", 1, D("2.00"), D("0.00")),
+             (None, "2", "M1", 1, D("2.00"), D("0.00"))]
+    orders = [*ORDERS, ("4", "C1", "R1", d("2026-01-01"), D("5.00"), "PLACED", ts("2026-01-01 10:00:00")),
+              ("4", "C7", "R1", d("2026-01-01"), D("5.00"), "PLACED", ts("2026-01-02 10:00:00"))]
+    dims = model.dim_restaurant(cleanse.stage_restaurants(rest))
+    wanted = bag(rows(model.pub_order_item(model.order_lines(
+        spark.createDataFrame(lines[:-1], S.ORDER_ITEMS), cleanse.stage_orders(spark.createDataFrame(orders, S.ORDERS)),
+        model.dim_customer(cust, "2026-01-01"), dims, model.dim_menu_item(menu, dims)))))
+    assert len(wanted) == 2 and sum(wanted.values()) == 4
+    for n, (line_cuts, order_cuts) in enumerate([((7,), (0, 3, 7, 8)), ((0, 2, 7), (8,)), ((1, 7), (1, 8))]):
+        base, folder = _base(spark), f"{scratch}/{n}"
+        job = O.PublishedLines(spark, base, cust, rest, menu)
+        for i in range(max(len(line_cuts), len(order_cuts))):
+            for name, data, cuts, schema in (("l", lines, line_cuts, S.ORDER_ITEMS), ("o", orders, order_cuts, S.ORDERS)):
+                if i < len(cuts):
+                    _drop(spark, spark.createDataFrame(data[cuts[i - 1] if i else 0:cuts[i]], schema), f"{folder}/{name}", i)
+            events = O.as_events(_stream(spark, f"{folder}/o", S.ORDERS), _stream(spark, f"{folder}/l", S.ORDER_ITEMS))
+            job.run(events, f"{base}/ck")  # each run restarts from the saved progress
+        assert bag(rows(job.result())) == wanted
+
+
 def test_upsert_rewrites_only_touched_months(spark):
     from platewise.plans.landing import upsert_orders
     from platewise.plans.warehouse import Warehouse

@@ -8,7 +8,7 @@ from helpers import D, bag, d, duck, rows, ts
 from pyspark.sql import functions as F
 
 from platewise import schemas as S
-from platewise.plans import bulk, dated, erasure, lasting, names, repair
+from platewise.plans import bulk, dated, erasure, lasting, masters, names, repair
 from platewise.session import storage_root
 from platewise.sources.ledger import Ledger
 
@@ -91,6 +91,29 @@ def test_known_files_are_never_loaded_again(spark, loaded):
     assert got == {"c1.csv": (1, T1, 2, 1, 0), "c2.csv": (2, T1, 0, 1, 0)}
 
 
+def test_newest_master_rows_replace_older_ones(spark, ledger):
+    change = ledger.change()
+    masters.load_newest(change, feeds(spark), "2026-01-01")
+    change.commit()
+    assert ledger.table(lasting.PUB).count() == 2  # Bo is listed twice
+    keys = {r.customer_id: (r.customer_sk, r.effective_start_date) for r in ledger.table("dm.dim_customer").collect()}
+
+    def deliver(name, *files):
+        return lasting.deliver(ledger, landed(spark, *files), name, load=masters.load_newest)
+
+    assert deliver("one", ("customers/20270102/c.csv", T2, ["C1,Anna,X", "C1,Anne,X", "C1,,X", "C3,Cy,Z"]),
+                   ("restaurants/20270102/r.csv", T2, ["R2,Wok,Thai,Y,4.0", "R1,Grill 2,Thai,X,9.0"]))
+    wanted = {("a", "PLACED", "Anne", "Grill"), ("d", "PLACED", "Anne", "Grill"), ("b", "PLACED", "Bo", "Grill"), ("c", "PLACED", "Cy", "Grill")}
+    assert published(ledger) == wanted and ledger.table(lasting.PUB).count() == 4
+    now = {r.customer_id: (r.customer_sk, r.effective_start_date) for r in ledger.table("dm.dim_customer").collect()}
+    assert now.keys() == {"C1", "C2", "C3"} and now.items() >= keys.items() and len(set(now.values())) == 3
+    # An older file that arrives later changes nothing for an id with a newer row.
+    assert deliver("two", ("customers/20270101/c.csv", T1, ["C1,Old,X", "C2,Bob,Y"]))
+    assert published(ledger) == {(a, b, "Bob" if c == "Bo" else c, e) for a, b, c, e in wanted}
+    state = ledger.state
+    assert not deliver("two", ("customers/20270101/c.csv", T1, ["C1,Old,X", "C2,Bob,Y"])) and ledger.state == state
+
+
 def test_withdrawn_files_stay_away(spark, loaded):
     first = published(loaded)
     good = landed(spark, ("orders/20270101/o.csv", T1, ["1,C1,R1,2026-01-05,9.00,CONFIRMED,2026-03-01 10:00:00"]))

@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import bag, duck, rows
-from platewise.plans import (analytics, checks, dated, history, landing, lasting, repair, reporting,
+from platewise.plans import (analytics, checks, dated, history, landing, lasting, masters, repair, reporting,
                              staging, streams, trends, warehouse)
 from platewise.sources import landed
 from platewise.streaming import jobs as stream_jobs
@@ -78,6 +78,7 @@ CASES = [
     (checks.dq_scorecard, history.DQ_SCORECARD_SQL),
     (analytics.publish_by_month, analytics.PUBLISH_BY_MONTH_SQL),
     (lasting.incremental_refresh, lasting.INCREMENTAL_REFRESH_SQL),
+    (masters.upsert_master_data, masters.UPSERT_MASTER_DATA_SQL),
     (lasting.landed_file_registry, lasting.LANDED_FILE_REGISTRY_SQL),
     (lasting.withdraw_landed_files, lasting.WITHDRAW_LANDED_FILES_SQL),
     (lasting.publish_changes, lasting.PUBLISH_CHANGES_SQL),
@@ -117,6 +118,12 @@ def test_odd_tables(spark, data_dir):
                                   .fetchall())
 
 
+def test_newest_master_rows_of_odd_tables(spark, data_dir):
+    odd = f"{data_dir}/odd"
+    got = bag(rows(masters.upsert_master_data(spark, odd)))
+    assert got == bag(duck(odd, RAW).sql(masters.UPSERT_MASTER_DATA_SQL).fetchall())
+
+
 def test_history_without_keys(spark, small):
     dim = history.apply_customer_snapshots(spark, small).drop("customer_sk")
     exp = duck(small, RAW).sql(history.HISTORY_WITHOUT_KEYS_SQL).fetchall()

@@ -124,31 +124,24 @@ def layer_loss(raw_items: DataFrame, stage_items: DataFrame, stage_orders: DataF
                dim_menu_item: DataFrame) -> DataFrame:
     """Line counts after each step from raw lines to the published table.
 
-    Each join is reduced to counts per key before it joins the next table:
-    lines per order, then per (customer, restaurant, item) multiplicities, so
-    no step materializes the full joined rows.
+    Lines are counted per order and item, then pass one chain of left joins with the
+    number of matches at each step; a single aggregate sums them up.
     """
     one = F.lit(1)
-    raw_n = raw_items.agg(F.count(one).alias("n")).withColumn("step", F.lit("raw"))
-    stg_n = stage_items.agg(F.count(one).alias("n")).withColumn("step", F.lit("staged"))
-    per_order_item = stage_items.groupBy("order_id", "menu_item_id").agg(F.count(one).alias("k"))
-    orders = stage_orders.select("order_id", "customer_id", "restaurant_id")
-    # Orders are unique per order_id once staged; the join keeps line multiplicity.
-    with_order = per_order_item.join(orders, "order_id")
-    cust = (dim_customer.where(F.col("is_current")).groupBy("customer_id")
-            .agg(F.count(one).alias("kc")))
-    rest = dim_restaurant.groupBy("restaurant_id").agg(F.count(one).alias("kr"))
-    menu = dim_menu_item.groupBy("menu_item_id").agg(F.count(one).alias("km"))
-    s1 = with_order.withColumn("m", F.col("k"))
-    s2 = s1.join(cust, "customer_id").withColumn("m", F.col("m") * F.col("kc"))
-    s3 = s2.join(rest, "restaurant_id").withColumn("m", F.col("m") * F.col("kr"))
-    s4 = s3.join(menu, "menu_item_id").withColumn("m", F.col("m") * F.col("km"))
-
-    def total(df: DataFrame, step: str) -> DataFrame:
-        return df.agg(F.coalesce(F.sum("m"), F.lit(0)).cast("long").alias("n")) \
-            .withColumn("step", F.lit(step))
-
-    parts = [raw_n, stg_n, total(s1, "with_order"), total(s2, "with_customer"),
-             total(s3, "with_restaurant"), total(s4, "published")]
-    return reduce(DataFrame.unionByName, parts).select(
-        "step", F.col("n").cast("long").alias("line_rows"))
+    lines = stage_items.groupBy("order_id", "menu_item_id").agg(F.count(one).alias("staged"))
+    # Staged orders are unique per order_id, the other ids can be listed repeatedly.
+    orders = stage_orders.select("order_id", "customer_id", "restaurant_id", one.alias("_orders"))
+    found = lines.join(orders, "order_id", "left")
+    steps = [("with_order", "_orders")]
+    for step, dim, key in (("with_customer", dim_customer.where(F.col("is_current")), "customer_id"),
+                           ("with_restaurant", dim_restaurant, "restaurant_id"), ("published", dim_menu_item, "menu_item_id")):
+        found = found.join(dim.groupBy(key).agg(F.count(one).alias(f"_{step}")), key, "left")
+        steps.append((step, f"_{step}"))
+    sums, left = [F.sum("staged").alias("staged")], F.col("staged")
+    for step, matches in steps:
+        left = left * F.coalesce(matches, F.lit(0))
+        sums.append(F.sum(left).alias(step))
+    totals = found.agg(*sums).select(F.explode(F.array(*[
+        F.struct(F.lit(name).alias("step"), F.coalesce(name, F.lit(0)).cast("long").alias("line_rows"))
+        for name in ("staged", *[step for step, _ in steps])])).alias("s")).select("s.*")
+    return raw_items.agg(F.count(one).alias("line_rows")).select(F.lit("raw").alias("step"), "line_rows").unionByName(totals)

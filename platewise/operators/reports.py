@@ -115,22 +115,20 @@ def cancellation_rate(pub: DataFrame) -> DataFrame:
 
 
 def restaurant_scorecard(pub: DataFrame) -> DataFrame:
-    """Orders, cancellations, live customers, units, net and average live order value."""
-    per_order = (pub.groupBy("restaurant_id", "restaurant_name", "order_id")
-                 .agg(F.max(is_cancelled().cast("int")).alias("c")))
-    orders = (per_order.groupBy("restaurant_id", "restaurant_name")
-              .agg(F.count(F.lit(1)).alias("total_orders"),
-                   F.coalesce(F.sum("c"), F.lit(0)).cast("long").alias("cancelled_orders")))
-    lv = live(pub)
-    customers = (lv.select("restaurant_id", "restaurant_name", "customer_id").distinct()
-                 .groupBy("restaurant_id", "restaurant_name")
-                 .agg(F.count("customer_id").alias("live_customers")))
-    sums = (lv.groupBy("restaurant_id", "restaurant_name")
-            .agg(F.sum("quantity").alias("live_quantity"),
-                 F.sum("net_amount").alias("live_net_revenue")))
+    """Orders, cancellations, live customers, units, net and average live order value.
+
+    Lines are reduced to one row per order first, for all but the customers.
+    """
     keys = ["restaurant_id", "restaurant_name"]
-    out = (orders.join(customers, keys, "left").join(sums, keys, "left")
-           .fillna(0, ["live_customers", "live_quantity"]))
+    per_order = pub.groupBy(*keys, "order_id").agg(
+        F.max(is_cancelled().cast("int")).alias("c"), F.sum(F.when(is_live(), F.col("quantity"))).alias("q"),
+        F.sum(F.when(is_live(), F.col("net_amount"))).alias("n"))
+    orders = per_order.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("total_orders"), F.coalesce(F.sum("c"), F.lit(0)).cast("long").alias("cancelled_orders"),
+        F.sum("q").alias("live_quantity"), F.sum("n").cast("decimal(22,2)").alias("live_net_revenue"))
+    customers = (live(pub).select(*keys, "customer_id").distinct()
+                 .groupBy(*keys).agg(F.count("customer_id").alias("live_customers")))
+    out = orders.join(customers, keys, "left").fillna(0, ["live_customers", "live_quantity"])
     live_orders = F.col("total_orders") - F.col("cancelled_orders")
     return out.select(
         *keys, "total_orders", "cancelled_orders", "live_customers", "live_quantity",
@@ -184,13 +182,14 @@ def cuisine_monthly_share(pub: DataFrame) -> DataFrame:
 def revenue_rollup_cuisine_restaurant(pub: DataFrame) -> DataFrame:
     """Net revenue and lines by (cuisine, restaurant), by cuisine, and in total.
 
-    ``rollup`` computes all three levels from one partial aggregate; the level
-    counts the rolled-up columns, which tells a null cuisine group from a subtotal.
+    Lines are summed per cuisine and restaurant before ``rollup`` repeats them for
+    each level; the level counts the rolled-up columns, which tells a null cuisine
+    group from a subtotal.
     """
     level = F.grouping("cuisine").cast("int") + F.grouping("restaurant_id").cast("int")
-    r = (live(pub).rollup("cuisine", "restaurant_id")
-         .agg(level.alias("level"), F.count(F.lit(1)).alias("lines"),
-              F.sum("net_amount").alias("net")))
+    sums = live(pub).groupBy("cuisine", "restaurant_id").agg(F.count(F.lit(1)).alias("n"), F.sum("net_amount").alias("v"))
+    r = sums.rollup("cuisine", "restaurant_id").agg(
+        level.alias("level"), F.coalesce(F.sum("n"), F.lit(0)).alias("lines"), F.sum("v").alias("net"))
     return r.select(F.col("level").cast("int").alias("level"), "cuisine", "restaurant_id",
                     "lines", F.col("net").cast("decimal(22,2)").alias("net")) \
         .orderBy("level", "cuisine", "restaurant_id")
@@ -233,13 +232,12 @@ def menu_price_drift(stage_order_items: DataFrame, stage_menu_items: DataFrame)
     prices = (stage_menu_items.groupBy("menu_item_id")
               .agg(F.count_distinct("price").alias("_np"), F.min("price").alias("_p")))
     list_price = F.when(F.col("_np") == 1, F.col("_p")).cast("decimal(10,2)")
-    lines = stage_order_items.join(prices, "menu_item_id", "left") \
-        .withColumn("list_price", list_price)
-    return (lines.groupBy("menu_item_id")
-            .agg(F.first("list_price", ignorenulls=True).alias("list_price"),
-                 F.count(F.lit(1)).alias("lines"),
-                 F.count(F.when(F.col("unit_price") != F.col("list_price"), 1))
-                 .alias("drift_lines"),
+    # An item has few prices, so little is left to join, however often it sells.
+    charged = stage_order_items.groupBy("menu_item_id", "unit_price").agg(F.count(F.lit(1)).alias("n"))
+    charged = charged.join(prices, "menu_item_id", "left").withColumn("list_price", list_price)
+    return (charged.groupBy("menu_item_id")
+            .agg(F.first("list_price", ignorenulls=True).alias("list_price"), F.sum("n").alias("lines"),
+                 F.coalesce(F.sum(F.when(F.col("unit_price") != F.col("list_price"), F.col("n"))), F.lit(0)).alias("drift_lines"),
                  F.min("unit_price").alias("min_unit_price"),
                  F.max("unit_price").alias("max_unit_price")))
 
@@ -248,11 +246,11 @@ def cross_restaurant_lines(pub: DataFrame, stage_menu_items: DataFrame) -> DataF
     """Per order restaurant: lines whose item the restaurant does not list on its menu."""
     listed = (stage_menu_items.select("menu_item_id", "restaurant_id").distinct()
               .withColumn("_listed", F.lit(1)))
-    tagged = pub.select("restaurant_id", "menu_item_id") \
-        .join(listed, ["menu_item_id", "restaurant_id"], "left")
-    return (tagged.groupBy("restaurant_id")
-            .agg(F.count(F.lit(1)).alias("lines"),
-                 F.count(F.when(F.col("_listed").isNull(), 1)).alias("cross_lines"))
+    # Counted before the join, so a hot item is one row for each restaurant.
+    sold = pub.groupBy("restaurant_id", "menu_item_id").agg(F.count(F.lit(1)).alias("n"))
+    return (sold.join(listed, ["menu_item_id", "restaurant_id"], "left").groupBy("restaurant_id")
+            .agg(F.sum("n").alias("lines"),
+                 F.coalesce(F.sum(F.when(F.col("_listed").isNull(), F.col("n"))), F.lit(0)).alias("cross_lines"))
             .withColumn("cross_share", F.col("cross_lines") / F.col("lines")))
 
 

@@ -61,6 +61,13 @@ def test_sample_is_reproducible_and_stratified(spark, data_dir):
         assert abs(k.get(rid, 0) - total * 0.1) <= bound
 
 
+def test_identical_rows_are_sampled_one_by_one(spark):
+    df = spark.range(20000).select(F.lit("a").alias("x"), F.lit(None).cast("int").alias("y"))
+    kept = A.bernoulli_sample(df, 0.1, 7)
+    assert 1700 < kept.count() < 2300 and kept.columns == ["x", "y"]
+    assert A.bernoulli_sample(df, 1.0, 7).count() == 20000 and A.bernoulli_sample(df.limit(0), 0.5, 7).count() == 0
+
+
 def test_sketches_within_bounds(spark, data_dir):
     pub = published(spark, f"{data_dir}/sf0.01")
     live = pub.where(F.col("order_status") != "CANCELLED")
@@ -164,13 +171,13 @@ def test_cancellation_job_scores_the_later_orders(spark, data_dir):
     pred = jobs.cancellation_model(spark, f"{data_dir}/sf0.01")
     got = pred.collect()
     assert got and all(0.0 <= r.p_cancel <= 1.0 for r in got)
-    assert 0.0 <= got[0].auc <= 1.0
+    assert got[0].auc > 0.7  # payment, promised time and distance tell
     assert len({r.order_id for r in got}) == len(got)
 
 
 def test_segments_against_brute_force(spark, data_dir):
     pub = published(spark, f"{data_dir}/sf0.001")
-    seg = {r.customer_id: r for r in A.rfm_segments(pub).collect()}
+    seg = {r.customer_id: r for r in A.rfm_segments(A.customer_values(pub)).collect()}
     live = [r for r in pub.collect() if r.order_status is not None
             and r.order_status != "CANCELLED"]
     ref = max(r.order_date for r in live)

@@ -196,10 +196,26 @@ def test_segments_against_brute_force(spark, data_dir):
         assert got.segment in {"champions", "loyal", "new", "at_risk", "hibernating"}
 
 
+def test_neighbours_share_baskets(spark):
+    # Soup and bread go together; water is in every basket, so it says less.
+    baskets = [(n, item) for n in range(20) for item in ([0, 1, 2] if n < 5 else [2, 3 + n % 3])]
+    got = A.item_neighbours(spark.createDataFrame(baskets, "basket int, item int"), most=1)
+    assert {r.item: r.near for r in got.collect()} == {0: 1, 1: 0, 2: 0, 3: 2, 4: 2, 5: 2}  # of equals the first
+
+
+def test_recommendation_job_covers_every_customer(spark, data_dir):
+    got = jobs.item_recommendations(spark, f"{data_dir}/sf0.001", k=5).collect()
+    pub = [r for r in published(spark, f"{data_dir}/sf0.001").collect() if r.order_status not in (None, "CANCELLED")]
+    bought = {(r.customer_id, r.menu_item_id) for r in pub}
+    assert not bought & {(r.customer_id, r.menu_item_id) for r in got}
+    assert {r.customer_id for r in got} == {c for c, _ in bought}
+    assert len({(r.customer_id, r["rank"]) for r in got}) == len(got) == 5 * len({c for c, _ in bought})
+
+
 def test_recommendations_are_unseen_and_complete(spark):
     rows = [(u, i, 1.0) for u in range(30) for i in range(u % 7, u % 7 + 6)]
     inter = spark.createDataFrame(rows, "user int, item int, weight double")
-    _, recs = A.als_recommendations(inter, k=3, rank=4)
+    _, recs = A.als_recommendations(inter, inter.select(F.col("user").alias("basket"), "item"), k=3, rank=4)
     got = recs.collect()
     bought = {(u, i) for u, i, _ in rows}
     assert not any((r.user, r.item) in bought for r in got)

@@ -13,8 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from platewise.llm.store import store
+
 WEIGHTS = (5, 2, 1)
 _WORDS = r"[^\x20\x09-\x0D]+"
+#: Parts of a source that are joined to its numbers apart from each other.
+_PARTS = 64
 
 
 def apportion(parties: DataFrame, group: str | None, weight: str, seats: str, order: list[str]) -> DataFrame:
@@ -72,25 +76,35 @@ def mix(documents: DataFrame, id: str = "doc_id", text: str = "text", source: st
     A null or empty text has no words and gives none; documents without a source are
     a source. Repeated rows are documents of their own. The same rows and ``seed``
     give the same mix. Existing columns of these names are replaced.
+
+    Sizes by source and shard are counted on stored rows without texts. The texts are
+    shuffled once, by shard.
     """
     docs = (documents.drop("size", "source_size", "target", "taken")
             .withColumns({"size": F.coalesce(F.regexp_count(F.col(text), F.lit(_WORDS)), F.lit(0)).cast("long"),
                           "_source": F.struct(F.col(source).alias("source")),
                           "_order": F.xxhash64(F.lit(seed), F.col(id), F.col(text))}))
-    sources = (docs.groupBy("_source").agg(F.sum("size").alias("source_size"))
+    sizes = store(docs.select("_source", "_order", "size"), "sizes")
+    sources = (sizes.groupBy("_source").agg(F.sum("size").alias("source_size"))
                .select("_source.source", "source_size"))
-    sources = (apportion(targets(sources, share, most, weights)
-                         .withColumn("_blocks", F.round(F.sum("target").over(Window.partitionBy()) / block_words)),
-                         None, "target", "_blocks", ["source"])
-               .select(F.struct("source").alias("_source"), "source_size", "target", F.col("quota").alias("_blocks"),
-                       F.ceil(F.greatest(F.col("source_size"), F.lit(1)) / shard_words).alias("_shards")))
-    docs = docs.join(sources, "_source").withColumn("_shard", F.pmod("_order", "_shards"))
-    shards = docs.groupBy("_source", "_blocks", "_shard").agg(F.sum("size").alias("_length"))
+    # Stored, so that Spark knows its size when it decides how to join it.
+    sources = store(apportion(targets(sources, share, most, weights)
+                              .withColumn("_blocks", F.round(F.sum("target").over(Window.partitionBy()) / block_words)),
+                              None, "target", "_blocks", ["source"])
+                    .select(F.struct("source").alias("_source"), "source_size", "target", F.col("quota").alias("_blocks"),
+                            F.ceil(F.greatest(F.col("source_size"), F.lit(1)) / shard_words).alias("_shards"))
+                    .withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1)))), "sources")
+
+    def in_shards(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("_part", F.pmod(F.shiftright("_order", 32), F.lit(_PARTS)).cast("int"))
+        return rows.join(sources, ["_source", "_part"]).drop("_part").withColumn("_shard", F.pmod("_order", "_shards"))
+
+    shards = in_shards(sizes).groupBy("_source", "_blocks", "_shard").agg(F.sum("size").alias("_length"))
     shards = (apportion(shards, "_source", "_length", "_blocks", ["_shard"])
               .select("_source", "_shard", F.col("_length"), F.col("quota").alias("_quota")))
     in_shard = Window.partitionBy("_source", "_shard").orderBy("_order", id, "size").rowsBetween(Window.unboundedPreceding, 0)
     # By shard, even where rows already lie together by source.
-    docs = docs.repartition("_source", "_shard").withColumn("_end", F.sum("size").over(in_shard)).join(shards, ["_source", "_shard"])
+    docs = in_shards(docs).repartition("_source", "_shard").withColumn("_end", F.sum("size").over(in_shard)).join(shards, ["_source", "_shard"])
 
     words = F.least(F.col("_quota") * block_words, F.floor(F.col("_length") * most))
     start = F.pmod(F.xxhash64(F.lit(seed), "_source", "_shard"), F.greatest(F.floor(F.col("_length") / block_words), F.lit(1))) * block_words

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from platewise.llm import text as T
 from platewise.llm.byte_repeats import keyed_texts, with_text
+from platewise.llm.store import store
 
 _SPACE = T.byte_codes(T.SPACE)
 _LOWER = T.byte_codes(lower=True)
@@ -168,8 +169,9 @@ def drop_lines(documents: DataFrame, id: str = "doc_id", text: str = "text", min
     suspects = texts.mapInArrow(_suspects(min_chars, filter_bits, known),
                                 f"line string, hash bigint, id {kind}, version smallint")
     choose = {"first": F.min, "last": F.max}[keep]
-    recurring = (suspects.groupBy("line").agg(F.count_distinct("id").alias("n"), choose("id").alias("keeper"))
-                 .where(F.col("n") >= min_documents).drop("n"))
+    # Stored, so that the join reads both sides as they are and Spark can split a very common line.
+    recurring = store(suspects.groupBy("line").agg(F.count_distinct("id").alias("n"), choose("id").alias("keeper"))
+                      .where(F.col("n") >= min_documents).drop("n"), "recurring")
     dropped = (suspects.join(recurring, "line").where(~F.col("id").eqNullSafe(F.col("keeper")))
                .groupBy("id", "version").agg(F.collect_set("hash").alias("hashes")))
     return (with_text(dropped, texts, "left")

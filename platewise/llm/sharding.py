@@ -23,6 +23,21 @@ def _prefix(hash: Column | str, depth: int) -> Column:
     return F.substring(F.lpad(F.bin(hash), _BITS, "0"), 1, depth)
 
 
+def _numbered(equal: DataFrame) -> DataFrame:
+    """Add ``_number`` from 0 to rows of the same hash, and ``_copies``, how many there are.
+
+    Rows are numbered where they were stored, after those of all tasks before, so no task
+    gets all copies of a text.
+    """
+    task = F.shiftright("_at", 33)
+    rows = store(equal.withColumn("_at", F.monotonically_increasing_id()), "copies").withColumn("_task", task)
+    every = Window.partitionBy("_hash")
+    counts = (rows.groupBy("_hash", "_task").agg(F.count("*").alias("_own"))
+              .withColumns({"_copies": F.sum("_own").over(every), "_before": F.sum("_own").over(every.orderBy("_task")) - F.col("_own")}))
+    own = F.row_number().over(Window.partitionBy("_hash", "_task").orderBy("_at"))
+    return rows.withColumn("_own", own).join(counts.drop("_own"), ["_hash", "_task"]).withColumn("_number", F.col("_before") + F.col("_own") - 1)
+
+
 def shard(documents: DataFrame, id: str = "doc_id", text: str = "text", max_bytes: int = 64 << 20) -> DataFrame:
     """Add ``shard`` (leading hash bits) and ``shard_bytes`` (UTF-8 bytes of its texts).
 
@@ -53,11 +68,10 @@ def shard(documents: DataFrame, id: str = "doc_id", text: str = "text", max_byte
         open_leaves = directory.where("shard is null").groupBy("equal").count().collect()
         if any(r.equal for r in open_leaves):
             each = F.greatest(F.lit(1), F.floor(F.lit(max_bytes) / F.col("_bytes")))
-            number = F.row_number().over(Window.partitionBy("_hash").orderBy("_bytes")) - 1
-            numbered = placed.where("equal").withColumn("_part", F.floor(number / each))
+            numbered = _numbered(placed.where("equal")).withColumn("_part", F.floor(F.col("_number") / each))
             done.append(numbered.withColumns({
                 "shard": F.when(F.col("_part") > 0, F.concat("_leaf", F.lit("+"), "_part")).otherwise(F.col("_leaf")),
-                "shard_bytes": F.sum("_bytes").over(Window.partitionBy("_hash", "_part"))}).select(columns))
+                "shard_bytes": F.least(each, F.col("_copies") - F.col("_part") * each) * F.col("_bytes")}).select(columns))
         if not any(not r.equal for r in open_leaves):
             break
         rest = placed.where("shard is null and not equal").drop("_leaf", "shard", "shard_bytes", "equal")

@@ -237,6 +237,15 @@ def test_ordinary_words_count(spark):
     assert all((scores[i] >= 0.5) == (i % 2 == 1) for i in range(140, 200))
 
 
+def test_copies_that_outgrow_a_shard(spark):
+    # Made-up copies of one text, in more tasks than one.
+    docs = spark.createDataFrame([(1, "same text ")] * 50 + [(2, "other")], "doc_id long, text string").repartition(4)
+    rows = sharding.shard(docs, max_bytes=70).collect()
+    counts = Counter(r.shard for r in rows if r.doc_id == 1)
+    assert len(rows) == 51 and sorted(counts.values()) == [1] + [7] * 7
+    assert all(r.shard_bytes == 10 * counts[r.shard] for r in rows if r.doc_id == 1)
+
+
 def test_secrets_of_any_case_and_length(spark):
     # Made-up credentials.
     secrets = ["AB12" + "9C3D" * 9, "abcd1234" * 50, "Zyxwvuts", "0123456789abcdef" * 8, "QWERTYUIOP"]

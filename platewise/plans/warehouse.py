@@ -78,16 +78,20 @@ class Warehouse:
         fs.rename(self.spark, staged, target)
         return self.read(layer, table)
 
+    def database(self) -> str:
+        """The catalog database for tables of this warehouse, made below its folder if missing."""
+        name = "platewise_" + hashlib.sha1(self.base.encode()).hexdigest()[:12]
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{self.base}/_database'")
+        return name
+
     def catalog_table(self, layer: str, table: str, initial: DataFrame) -> str:
         """A catalog table over a stored folder, created from ``initial`` when missing.
 
         Schema changes then go through SQL DDL (``ALTER TABLE ... ADD COLUMNS``).
         """
-        db = "platewise_" + hashlib.sha1(self.base.encode()).hexdigest()[:12]
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
         if not self.has(layer, table):
             initial.write.mode("overwrite").parquet(self.path(layer, table))
-        name = f"{db}.{layer}_{table}"
+        name = f"{self.database()}.{layer}_{table}"
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet "
                        f"LOCATION '{self.path(layer, table)}'")
         return name

@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import bag, duck, rows
-from platewise.plans import (analytics, checks, dated, history, landing, lasting, masters, repair, reporting,
+from platewise.plans import (analytics, checks, colocated, dated, history, landing, lasting, masters, repair, reporting,
                              staging, streams, trends, warehouse)
 from platewise.sources import landed
 from platewise.streaming import jobs as stream_jobs
@@ -12,6 +12,7 @@ RAW = ["raw_customers", "raw_restaurants", "raw_menu_items", "raw_orders", "raw_
        "customer_snapshots", "landed_lines", "late_landed_lines"]
 
 CASES = [
+    (colocated.order_totals_in_place, colocated.ORDER_TOTALS_IN_PLACE_SQL),
     (staging.raw_orders, "SELECT * FROM raw_orders"),
     (staging.raw_customers, "SELECT * FROM raw_customers"),
     (staging.raw_restaurants, "SELECT * FROM raw_restaurants"),

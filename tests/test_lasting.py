@@ -135,6 +135,18 @@ def test_only_concerned_months_are_written(spark, loaded):
     assert before["2026-01"] == after["2026-01"] and before["2026-02"] != after["2026-02"]
 
 
+def test_replaced_rows_leave_the_disk(spark, scratch):
+    for feed, df in feeds(spark).items():
+        df.write.parquet(f"{scratch}/raw_{feed}.parquet")
+    for name, day, status in (("landed_lines", 1, "CONFIRMED"), ("late_landed_lines", 2, "DELIVERED")):
+        line = f"1,C1,R1,2026-01-05,9.00,{status},2026-03-0{day} 10:00:00"
+        landed(spark, (f"orders/2027010{day}/o.csv", T1, [line])).write.parquet(f"{scratch}/{name}.parquet")
+    ledger = lasting.refreshed(spark, scratch)
+    stored = ds.dataset(f"{ledger.base.removeprefix('file:')}/pub/pub_order_item", format="parquet", exclude_invalid_files=True)
+    assert stored.count_rows() == ledger.table(lasting.PUB).count() == 3
+    assert ("a", "DELIVERED", "Ann", "Grill") in published(ledger)
+
+
 def test_changes_lead_from_one_state_to_the_next(spark, loaded):
     before = loaded.state
     lasting.deliver(loaded, landed(spark, ("orders/20270101/o.csv", T1, ["2,C1,R1,2026-02-05,9.00,DELIVERED,2026-03-01 10:00:00"])), "one")

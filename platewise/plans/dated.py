@@ -41,7 +41,8 @@ def merge_snapshot(change: Change, snapshots: DataFrame, day: dt.date) -> None:
 
 def _append(change: Change, orders: DataFrame) -> DataFrame:
     """Bind the staged lines of some orders to the current customers and append them to the facts."""
-    lines = join_lines(change, change.table("stage.stg_order_items"), orders)
+    staged = change.table("stage.stg_order_items").join(orders.select("order_id"), "order_id", "left_semi")
+    lines = join_lines(change, staged, orders)
     change.add(FACT, lines.select(*S.names(S.FACT_ORDER_ITEM)))
     change.add(PREPUB, lines.select(*S.names(S.PREPUB_ORDER_ITEM)))
     return lines

@@ -4,6 +4,7 @@ import collections
 import datetime as dt
 import itertools
 import math
+import random
 
 from pyspark.sql import functions as F
 
@@ -225,6 +226,37 @@ def test_recommendations_are_unseen_and_complete(spark):
     assert all(sorted(v) == [1, 2, 3] for v in per_user.values()) and len(per_user) == 30
 
 
+def _factors(spark, name, values, rows):
+    return spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(rows)], f"{name} int, {values} array<float>")
+
+
+def test_recommended_items_are_the_best_candidates(spark):
+    draw = random.Random(5)
+    own = {u: set(draw.sample(range(150), 3 + u * 3)) for u in range(30)}  # up to 90 items, more than a block
+    near = {i: draw.sample([x for x in range(150) if x != i], 4) for i in range(150)}
+    taste, traits = ([[draw.randint(-9, 9) for _ in range(3)] for _ in range(n)] for n in (30, 150))
+    inter = spark.createDataFrame([(u, i) for u, items in own.items() for i in items], "user int, item int")
+    got = A.recommend(inter, spark.createDataFrame([(i, n) for i, ns in near.items() for n in ns], "item int, near int"),
+                      _factors(spark, "user", "taste", taste), _factors(spark, "item", "traits", traits), k=5, rank=3)
+    had = collections.Counter(i for items in own.values() for i in items)
+    popular = sorted(had, key=lambda i: (-had[i], i))
+    want = set()
+    for u, items in own.items():
+        among = ({n for i in items for n in near[i]} | set(popular[:len(items) + 5])) - items
+        scored = sorted((-sum(a * b for a, b in zip(taste[u], traits[i])), i) for i in among)
+        want |= {(u, i, -score, place) for place, (score, i) in enumerate(scored[:5], 1)}
+    assert {(r.user, r.item, r.score, r["rank"]) for r in got.collect()} == want
+
+
+def test_neighbours_that_cannot_be_chosen_are_left_out_early(spark):
+    inter = spark.createDataFrame([(0, 0), (1, 0)], "user int, item int")
+    near = spark.createDataFrame([(0, n) for n in range(1, 50)], "item int, near int")
+    least = spark.createDataFrame([(0, 48.0)], "user int, least float")  # user 1 has no such bound
+    got = A.neighbour_scores(inter, near, _factors(spark, "user", "taste", [[1], [1]]),
+                             _factors(spark, "item", "traits", [[i] for i in range(50)]), least, rank=1).collect()
+    assert collections.Counter(r.user for r in got) == {0: 2, 1: 49}
+
+
 def test_publishing_a_subset_of_months_keeps_the_others(spark, data_dir, scratch):
     from helpers import bag, rows
     from platewise.plans.analytics import publish_months

@@ -10,6 +10,7 @@ from helpers import D, d, ts
 from platewise import schemas as S
 from platewise.operators import model
 from platewise.plans import analytics, checks, reporting, staging, warehouse
+from platewise.sources.tables import read_raw
 
 JOBS = [warehouse.build_warehouse, reporting.item_pairs, reporting.top_customers,
         reporting.cancellation_rate, reporting.restaurant_scorecard,
@@ -76,3 +77,19 @@ def test_lines_are_shuffled_once_for_items_and_once_for_orders(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert len(shuffled) == 2 and not any("customer_name" in x for x in shuffled)
+
+
+def test_joined_lines_are_stored_once(spark, data_dir, scratch):
+    stored = []
+
+    class Watched(warehouse.Warehouse):
+        def write(self, df, *args, **kwargs):
+            stored.append(set(df.columns))
+            return super().write(df, *args, **kwargs)
+
+    wh = Watched(spark, scratch)
+    done = warehouse.build(wh, read_raw(spark, f"{data_dir}/sf0.001"), "2026-01-01")
+    assert sum({"order_item_id", "customer_name"} <= columns for columns in stored) == 1
+    for tables in (done, warehouse.open_built(wh)):
+        assert tables["pub_order_item"].columns == S.names(S.PUB_ORDER_ITEM)
+        assert len({tables[t].count() for t in ("fact_order_item", "prepub_order_item", "pub_order_item")}) == 1

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from platewise import schemas as S
 from platewise.plans import bulk, dated, erasure, lasting, masters, names, repair
 from platewise.session import storage_root
-from platewise.sources.ledger import Ledger
+from platewise.sources.ledger import Change, Ledger
 
 RAW = {
     "customers": [("C1", "Ann", "X"), ("C2", "Bo", "Y"), ("C2", "Bo", "Y")],
@@ -135,6 +135,20 @@ def test_only_concerned_months_are_written(spark, loaded):
     assert before["2026-01"] == after["2026-01"] and before["2026-02"] != after["2026-02"]
 
 
+def test_joined_lines_are_not_shuffled_by_month(spark, ledger, monkeypatch):
+    plans, write = {}, Change._write
+
+    def watched(self, name, df, by=None):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return write(self, name, df, by)
+
+    monkeypatch.setattr(Change, "_write", watched)
+    change = ledger.change()
+    lasting.load_rows(change, feeds(spark), "2026-01-01")
+    assert "RebalancePartitions" in plans["stage.stg_orders"]  # narrow rows, so few files count more
+    assert not [name for name in ("_work.order_lines", *lasting.PUBLISHED) if "RebalancePartitions" in plans[name]]
+
+
 def test_replaced_rows_leave_the_disk(spark, scratch):
     for feed, df in feeds(spark).items():
         df.write.parquet(f"{scratch}/raw_{feed}.parquet")

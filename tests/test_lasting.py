@@ -161,6 +161,17 @@ def test_replaced_rows_leave_the_disk(spark, scratch):
     assert ("a", "DELIVERED", "Ann", "Grill") in published(ledger)
 
 
+def test_the_file_registry_needs_only_landed_files(spark, scratch):
+    one = ("orders/20270101/o.csv", T1, ["1,C1,R1,2026-01-05,9.00,PLACED,2026-03-01 10:00:00", "bad"])
+    two = ("customers/20270102/c.csv", T2, ["C3,Cy,Z"])
+    for name, files in (("landed_lines", [one]), ("late_landed_lines", [one, two])):
+        landed(spark, *files).write.parquet(f"{scratch}/{name}.parquet")
+    wanted = {("o.csv", 1, 1, 1, 1), ("c.csv", 2, 0, 1, 0)}
+    for _ in range(2):  # a rerun adds nothing
+        got = {(r.file_name[-5:], r.batch, r.ignored_copies, r.loaded_rows, r.bad_lines) for r in lasting.landed_file_registry(spark, scratch).collect()}
+        assert got == wanted
+
+
 def test_changes_lead_from_one_state_to_the_next(spark, loaded):
     before = loaded.state
     lasting.deliver(loaded, landed(spark, ("orders/20270101/o.csv", T1, ["2,C1,R1,2026-02-05,9.00,DELIVERED,2026-03-01 10:00:00"])), "one")

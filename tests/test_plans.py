@@ -93,3 +93,13 @@ def test_joined_lines_are_stored_once(spark, data_dir, scratch):
     for tables in (done, warehouse.open_built(wh)):
         assert tables["pub_order_item"].columns == S.names(S.PUB_ORDER_ITEM)
         assert len({tables[t].count() for t in ("fact_order_item", "prepub_order_item", "pub_order_item")}) == 1
+
+
+def test_a_job_stores_only_the_tables_it_needs(spark, scratch):
+    # There are no other feeds, so whatever needs one of them fails.
+    spark.createDataFrame([("R1", "Grill", "Thai", "X", D("4.5")), ("R2", None, "Thai", "X", D("4.5"))],
+                          S.RESTAURANTS).write.parquet(f"{scratch}/raw_restaurants.parquet")
+    assert [r.restaurant_id for r in staging.stage_restaurants(spark, scratch).collect()] == ["R1"]
+    assert staging.dim_restaurant(spark, scratch).count() == 1
+    with pytest.raises(Exception, match="raw_menu_items"):
+        staging.dim_menu_item(spark, scratch)

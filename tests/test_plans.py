@@ -103,3 +103,18 @@ def test_a_job_stores_only_the_tables_it_needs(spark, scratch):
     assert staging.dim_restaurant(spark, scratch).count() == 1
     with pytest.raises(Exception, match="raw_menu_items"):
         staging.dim_menu_item(spark, scratch)
+
+
+def test_a_report_on_few_columns_does_not_store_the_published_lines(spark, scratch):
+    for feed, row in {"customers": ("C1", "Ann", "X"), "restaurants": ("R1", "Grill", "Thai", "X", D("4.5")),
+                      "menu_items": ("M1", "Soup", "R1", "Thai", D("5.00")),
+                      "orders": ("1", "C1", "R1", d("2026-01-05"), D("9.00"), "CANCELLED", ts("2026-01-05 10:00:00")),
+                      "order_items": ("a", "1", "M1", 2, D("5.00"), D("1.00"))}.items():
+        spark.createDataFrame([row], S.FEEDS[feed]).write.parquet(f"{scratch}/raw_{feed}.parquet")
+    b = warehouse.built(spark, scratch)
+    for stored in (False, True):
+        assert [tuple(r) for r in reporting.cancellation_rate(spark, scratch).collect()] == [("C1", "Ann", 1, 1, D("100.00"))]
+        assert [r.difference for r in reporting.order_total_reconciliation(spark, scratch).collect()] == [D("0.00")]
+        assert [r["items"] for r in analytics.frequent_item_sets(spark, scratch).collect()] == []  # it was cancelled
+        assert b.wh.has("pub", "order_item") == stored
+        b.make("pub_order_item")
